@@ -8,11 +8,16 @@ otherwise write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from delaycast.operators import sampling
 from delaycast.plans import features as feat
-from delaycast.sources.flights import load_flights
+from delaycast.plans import quality
+from delaycast.sources import weather as weather_source
+from delaycast.sources.airports import load_airports
+from delaycast.session import scratch_path
+from delaycast.sources.flights import FLIGHT_SCHEMA, load_flights, read_raw_flights, write_table
 from delaycast.sources.weather import bounded_broadcast, load_weather
 
 
@@ -72,7 +77,6 @@ def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     order = [F.col("FlightDate").asc(), F.col("DepTime_order").asc_nulls_last(), F.col("flight_id").asc()]
     top = df.orderBy(*order).limit(5)
     # Five rows at most: numbering them in one partition is bounded.
-    from pyspark.sql import Window
     top = top.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return top.select("pos", *feat.AIRCRAFT_DAY_COLUMNS)
 
@@ -83,3 +87,124 @@ def aircraft_flight_history(spark: SparkSession, data_dir: str, tail: str | None
     if tail is None:
         tail = feat.busiest_aircraft(flights)
     return feat.aircraft_history(flights, tail)
+
+
+# ---------------------------------------------------------------- sampling and splits
+
+DEFAULT_SEED = 42
+SAMPLE_FRACTION = 0.4
+TEST_FRACTION = 0.3
+FOLDS = 10
+ALL_FLIGHT_COLUMNS = [f.name for f in FLIGHT_SCHEMA.fields]
+
+
+def flight_sample(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION,
+                  seed: int = DEFAULT_SEED) -> DataFrame:
+    """Seeded Bernoulli sample of distinct flight records."""
+    return sampling.bernoulli_sample(_flights(spark, data_dir), "flight_id", fraction, seed)
+
+
+def flight_sample_exact_count(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION,
+                              seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exactly round(fraction * n) distinct flight records, chosen by seed."""
+    return sampling.exact_sample(_flights(spark, data_dir), "flight_id", fraction, seed)
+
+
+def train_test_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per flight, ``is_test`` on exactly ceil(0.3 n) records."""
+    flights = _flights(spark, data_dir, [])
+    return sampling.flag_smallest_fraction(flights, "flight_id", TEST_FRACTION, seed, "split",
+                                           "is_test", rule="ceil")
+
+
+def holdout_split_80_20(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per flight, ``is_test`` on round(0.2 n) records (the second search's holdout)."""
+    flights = _flights(spark, data_dir, [])
+    return sampling.flag_smallest_fraction(flights, "flight_id", 0.2, seed, "holdout",
+                                           "is_test", rule="half_even")
+
+
+def fold_assignment(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per flight, a cross-validation fold 0..9 from its own seeded stream."""
+    return sampling.add_fold(_flights(spark, data_dir, []), "flight_id", FOLDS, seed)
+
+
+def _record_kept(spark: SparkSession, kept: DataFrame, out_dir: str | None, name: str) -> str:
+    path = out_dir or scratch_path(spark, name)
+    write_table(kept.select("flight_id"), path)
+    return path
+
+
+def sampled_previous_delay(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                           out_dir: str | None = None) -> DataFrame:
+    """Incoming aircraft delay where the previous flight is the previous *sampled* one.
+
+    The kept flight_id set is written to ``out_dir`` (or a new scratch folder).
+    """
+    flights = sampling.bernoulli_sample(_flights(spark, data_dir, feat.FEATURE_INPUT_COLUMNS),
+                                        "flight_id", SAMPLE_FRACTION, seed)
+    _record_kept(spark, flights, out_dir, "sampled-previous-delay-kept")
+    return feat.previous_aircraft_delay(flights)
+
+
+def sampled_aircraft_day_features(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                                  out_dir: str | None = None) -> DataFrame:
+    """Aircraft-day features where every step sees only the sampled flights."""
+    flights = sampling.bernoulli_sample(_flights(spark, data_dir, feat.FEATURE_INPUT_COLUMNS),
+                                        "flight_id", SAMPLE_FRACTION, seed)
+    _record_kept(spark, flights, out_dir, "sampled-day-features-kept")
+    return feat.hub_day_features(flights, _weather(spark, data_dir))
+
+
+# ---------------------------------------------------------------- joins and cleaning
+
+def flight_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival and departure weather attached to every distinct flight."""
+    flights = _flights(spark, data_dir, ["FlightDate", "Dep_Airport", "Arr_Airport"])
+    out = feat.weather_both_roles(flights, _weather(spark, data_dir))
+    return out.select("flight_id", "FlightDate", "Dep_Airport", "Arr_Airport", *feat.WEATHER_ROLE_COLUMNS)
+
+
+def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clipped target and weather of joined flights, NULLs filled with column medians."""
+    flights = _flights(spark, data_dir, ["FlightDate", "Dep_Airport", "Arr_Airport", "Arr_Delay"])
+    out = feat.impute_joined(flights, _weather(spark, data_dir))
+    return out.select("flight_id", *feat.IMPUTED_COLUMNS)
+
+
+def drop_leak_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct flights without the columns that leak the target or carry no signal."""
+    return feat.drop_columns_exact(_flights(spark, data_dir), feat.LEAK_COLUMNS)
+
+
+# ---------------------------------------------------------------- ingest and quality
+
+def ingest_flights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed flight table (declared schema, one row per record, NaN as NULL) written as Parquet.
+
+    Returns the written table read back, so later steps start from the
+    typed files rather than the raw feed's lineage.
+    """
+    path = out_dir or scratch_path(spark, "flights-typed")
+    write_table(_flights(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
+def ingest_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed weather table, one row per airport and day, written as Parquet."""
+    path = out_dir or scratch_path(spark, "weather-typed")
+    write_table(load_weather(spark, _path(data_dir, "weather")), path)
+    return spark.read.parquet(path)
+
+
+def weather_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport-days whose weather rows disagree."""
+    return weather_source.key_conflicts(weather_source.read_raw_weather(spark, _path(data_dir, "weather")))
+
+
+def flight_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per data-quality rule, the number of flight records breaking it."""
+    return quality.validation_report(
+        read_raw_flights(spark, _path(data_dir, "flights")),
+        weather_source.read_raw_weather(spark, _path(data_dir, "weather")),
+        load_airports(spark, _path(data_dir, "airports")))

@@ -178,3 +178,38 @@ def busiest_aircraft(flights: DataFrame) -> str | None:
     row = (flights.filter(F.col(TAIL).isNotNull()).groupBy(TAIL).count()
            .orderBy(F.desc("count"), F.asc(TAIL)).limit(1).collect())
     return row[0][TAIL] if row else None
+
+
+# Columns that leak the target (departure delay, delay causes, delay bands) or
+# carry no signal once airports are coded (place names and coordinates).
+LEAK_COLUMNS = ["Dep_Delay_Tag", "Dep_Delay", "Dep_Delay_Type", "Arr_Delay_Type", "STATE",
+                "Dep_CityName", "AIRPORT", "CITY", "Arr_CityName", "LATITUDE", "LONGITUDE",
+                "Delay_NAS", "Delay_Security", "Delay_Weather", "Delay_Carrier"]
+
+
+def drop_columns_exact(df: DataFrame, names: list[str]) -> DataFrame:
+    """Drop the listed columns that exist, matching names exactly (case counts).
+
+    Names are matched in Python and the rest selected by position-safe
+    references, because Spark's ``drop`` resolves names case-insensitively.
+    """
+    dropped = set(names)
+    return df.select(*[df[f"`{c}`"] for c in df.columns if c not in dropped])
+
+
+def weather_both_roles(flights: DataFrame, weather: DataFrame) -> DataFrame:
+    """Arrival weather (unsuffixed) and departure weather (``_dep``) per flight."""
+    return join_weather_roles(flights, weather)
+
+
+WEATHER_ROLE_COLUMNS = WEATHER_COLUMNS + [c + "_dep" for c in WEATHER_COLUMNS]
+IMPUTED_COLUMNS = ["Arr_Delay"] + MEASUREMENTS + [m + "_dep" for m in MEASUREMENTS]
+
+
+def impute_joined(flights: DataFrame, weather: DataFrame) -> DataFrame:
+    """Weather at both ends, then the clipped target and 16 measurements median-filled.
+
+    Medians are over all joined flights, so weather counts once per flight.
+    """
+    joined = weather_both_roles(clip_target(flights), weather)
+    return fill_with_medians(joined, IMPUTED_COLUMNS)
