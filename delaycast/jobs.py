@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from delaycast.operators import sampling
+from delaycast.operators import sampling, stats
 from delaycast.plans import features as feat
 from delaycast.plans import quality
 from delaycast.sources import weather as weather_source
@@ -208,3 +208,61 @@ def flight_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         read_raw_flights(spark, _path(data_dir, "flights")),
         weather_source.read_raw_weather(spark, _path(data_dir, "weather")),
         load_airports(spark, _path(data_dir, "airports")))
+
+
+# ---------------------------------------------------------------- profiles and statistics
+
+# Numeric flight columns whose medians the project imputes with.
+MEDIAN_COLUMNS = ["Day_Of_Week", "Dep_Delay", "Dep_Delay_Tag", "Arr_Delay", "Flight_Duration",
+                  "Delay_Carrier", "Delay_Weather", "Delay_NAS", "Delay_Security",
+                  "Delay_LastAircraft", "Aircraft_age"]
+# Delay and aircraft columns of the correlation matrix, in report order.
+CORRELATION_COLUMNS = ["Dep_Delay", "Arr_Delay", "Flight_Duration", "Delay_Carrier", "Delay_Weather",
+                       "Delay_NAS", "Delay_Security", "Delay_LastAircraft", "Aircraft_age",
+                       "Day_Of_Week"]
+
+
+def _raw_profiles(spark: SparkSession, data_dir: str, approximate: bool) -> DataFrame:
+    flights = read_raw_flights(spark, _path(data_dir, "flights"))
+    weather = weather_source.read_raw_weather(spark, _path(data_dir, "weather"))
+    parts = []
+    for name, df in (("flights", flights), ("weather", weather)):
+        parts.append(stats.profile(df, approximate=approximate).select(F.lit(name).alias("tbl"), "*"))
+    return parts[0].unionByName(parts[1])
+
+
+def profile_raw_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of every numeric input column.
+
+    Repeated records count as delivered: this profiles the files. One
+    profile per input table is written under ``out_dir`` when given.
+    """
+    out = _raw_profiles(spark, data_dir, approximate=False)
+    if out_dir:
+        write_table(out, out_dir, partition_by=["tbl"])
+    return out
+
+
+def approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw-input profile with approximate quartiles, for very large inputs."""
+    return _raw_profiles(spark, data_dir, approximate=True)
+
+
+def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and non-NULL count of each numeric flight column."""
+    return stats.medians(_flights(spark, data_dir, MEDIAN_COLUMNS), MEDIAN_COLUMNS)
+
+
+def approx_column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate medians (rank within 0.001 n) of each numeric flight column."""
+    return stats.medians(_flights(spark, data_dir, MEDIAN_COLUMNS), MEDIAN_COLUMNS, approximate=True)
+
+
+def delay_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise Pearson correlation of delay and aircraft columns."""
+    return stats.correlation_matrix(_flights(spark, data_dir, CORRELATION_COLUMNS), CORRELATION_COLUMNS)
+
+
+def daypart_delay_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean clipped arrival delay per daypart and its mean absolute error."""
+    return feat.daypart_delay_baseline(_flights(spark, data_dir, ["DepTime_label", "Arr_Delay"]))

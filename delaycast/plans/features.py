@@ -213,3 +213,19 @@ def impute_joined(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """
     joined = weather_both_roles(clip_target(flights), weather)
     return fill_with_medians(joined, IMPUTED_COLUMNS)
+
+
+def daypart_delay_baseline(flights: DataFrame) -> DataFrame:
+    """Mean clipped delay per daypart order and the mean absolute error of predicting it.
+
+    Two passes: group means, then absolute deviations from them. The means
+    have at most five rows (four dayparts and NULL) and are broadcast.
+    """
+    df = clip_target(with_daypart_order(flights).filter(F.col("Arr_Delay").isNotNull()))
+    means = df.groupBy("DepTime_order").agg(F.count(F.lit(1)).alias("n"),
+                                            F.avg("Arr_Delay").alias("mean_delay"))
+    m = means.select(F.col("DepTime_order").alias("_o"), F.col("mean_delay").alias("_m"))
+    dev = df.join(F.broadcast(m), df["DepTime_order"].eqNullSafe(m["_o"]), "inner") \
+        .groupBy("DepTime_order").agg(F.avg(F.abs(F.col("Arr_Delay") - F.col("_m"))).alias("mae"))
+    return means.join(dev, means["DepTime_order"].eqNullSafe(dev["DepTime_order"]), "inner") \
+        .select(means["DepTime_order"], "n", "mean_delay", "mae")

@@ -40,11 +40,25 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return tuple((x is None, f"{x:.3f}" if isinstance(x, float) else str(x)) for x in row)
+
+
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def same_row(a: tuple, b: tuple) -> bool:
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-6):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def assert_matches_sql(df, data_dir: str, name: str):
@@ -54,5 +68,5 @@ def assert_matches_sql(df, data_dir: str, name: str):
     g = rows_of(got, list(got.columns))
     e = rows_of(expected, list(expected.columns))
     assert len(g) == len(e), f"{name}: {len(g)} rows, expected {len(e)}"
-    mismatches = [(a, b) for a, b in zip(g, e) if a != b]
+    mismatches = [(a, b) for a, b in zip(g, e) if not same_row(a, b)]
     assert not mismatches, f"{name}: {len(mismatches)} rows differ, first {mismatches[:3]}"
