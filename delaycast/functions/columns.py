@@ -30,10 +30,11 @@ def clip(c, lower: float | None = None, upper: float | None = None) -> Column:
     """
     c = _col(c)
     out = c
+    # Comparing with <= / >= also turns -0.0 into the bound 0.0.
     if lower is not None:
-        out = F.when(c < F.lit(lower), F.lit(float(lower))).otherwise(out)
+        out = F.when(c <= F.lit(lower), F.lit(float(lower))).otherwise(out)
     if upper is not None:
-        out = F.when(c > F.lit(upper), F.lit(float(upper))).otherwise(out)
+        out = F.when(c >= F.lit(upper), F.lit(float(upper))).otherwise(out)
     return out
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from delaycast.operators import sampling, stats
+from delaycast.operators import encode, sampling, stats
 from delaycast.plans import features as feat
 from delaycast.plans import quality
 from delaycast.sources import weather as weather_source
@@ -266,3 +266,32 @@ def delay_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def daypart_delay_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean clipped arrival delay per daypart and its mean absolute error."""
     return feat.daypart_delay_baseline(_flights(spark, data_dir, ["DepTime_label", "Arr_Delay"]))
+
+
+# ---------------------------------------------------------------- one-hot encoding
+
+# Columns the prepared table one-hot encodes.
+ENCODED_COLUMNS = ["Airline", "DepTime_label", "Arr_Airport"]
+
+
+def _hub_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    flights = _flights(spark, data_dir, ["Dep_Airport"] + ENCODED_COLUMNS)
+    return flights.filter(F.col("Dep_Airport").isin(feat.HUB_AIRPORTS))
+
+
+def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Levels of the encoded columns among ATL departures, with indicator names and ordinals."""
+    return encode.levels(_hub_departures(spark, data_dir), ENCODED_COLUMNS)
+
+
+def one_hot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-form one-hot flags of ATL departures: (flight_id, col, level, flag)."""
+    rows = _hub_departures(spark, data_dir)
+    return encode.indicators_long(rows, "flight_id", ENCODED_COLUMNS, encode.levels(rows, ENCODED_COLUMNS))
+
+
+def one_hot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ATL departures with one boolean column per level of each encoded column."""
+    rows = _hub_departures(spark, data_dir)
+    wide = encode.indicators_wide(rows, ENCODED_COLUMNS, encode.levels(rows, ENCODED_COLUMNS))
+    return wide.drop("Dep_Airport")

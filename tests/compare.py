@@ -31,6 +31,8 @@ def _norm(v):
             return None
     except (TypeError, ValueError):
         pass
+    if isinstance(v, bool) or type(v).__name__ == "bool_":
+        return bool(v)
     if isinstance(v, (int,)) or type(v).__name__.startswith("int"):
         return round(float(v), 6)
     if type(v).__name__.startswith("float"):
