@@ -7,8 +7,6 @@ aggregation before the shuffle.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,25 +72,29 @@ def medians(df: DataFrame, cols: list[str], approximate: bool = False) -> DataFr
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation for every ordered pair, NULLs skipped pair by pair.
 
-    One aggregation computes count and centred sums of every unordered
-    pair; ``corr`` is NULL (never an error) when fewer than two rows have
-    both values or either column is constant on them. The diagonal is 1.
+    Each row is expanded into one (pair, x, y) entry per unordered pair and
+    a single ``groupBy(pair)`` computes count and centred sums; the expansion
+    and the partial aggregation run in the same code-generated stage, so the
+    expanded rows are never materialised. ``corr`` is NULL (never an error)
+    when fewer than two rows have both values or either column is constant
+    on them. The diagonal is 1.
     """
     doubles = df.select(*[nan_to_null(F.col(f"`{c}`").cast("double")).alias(c) for c in cols])
-    aggs = []
-    pairs = list(combinations(range(len(cols)), 2)) + [(i, i) for i in range(len(cols))]
-    for i, j in pairs:
-        a, b = F.col(cols[i]), F.col(cols[j])
-        aggs += [F.regr_count(a, b).alias(f"n_{i}_{j}"), F.regr_sxy(a, b).alias(f"sxy_{i}_{j}"),
-                 F.regr_sxx(a, b).alias(f"sxx_{i}_{j}"), F.regr_syy(a, b).alias(f"syy_{i}_{j}")]
-    sums = doubles.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        n, sxy = F.col(f"n_{i}_{j}"), F.col(f"sxy_{i}_{j}")
-        sxx, syy = F.col(f"sxx_{i}_{j}"), F.col(f"syy_{i}_{j}")
-        ok = (n >= 2) & (sxx > 0) & (syy > 0)
-        corr = F.when(ok, F.lit(1.0) if i == j else sxy / F.sqrt(sxx * syy))
-        for a_idx, b_idx in {(i, j), (j, i)}:
-            entries.append(F.struct(F.lit(cols[a_idx]).alias("col_a"), F.lit(cols[b_idx]).alias("col_b"),
-                                    n.cast("long").alias("n"), corr.alias("corr")))
-    return sums.select(F.inline(F.array(*entries)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    entries = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                                 F.col(cols[i]).alias("x"), F.col(cols[j]).alias("y"))
+                        for i, j in pairs])
+    long = doubles.select(F.inline(entries))
+    sums = long.groupBy("i", "j").agg(
+        F.regr_count("x", "y").alias("n"), F.regr_sxy("x", "y").alias("sxy"),
+        F.regr_sxx("x", "y").alias("sxx"), F.regr_syy("x", "y").alias("syy"))
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    corr = F.when(ok, F.when(F.col("i") == F.col("j"), F.lit(1.0))
+                  .otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    names = F.array(*[F.lit(c) for c in cols])
+    one = sums.select(F.col("i"), F.col("j"), F.col("n").cast("long").alias("n"), corr.alias("corr"))
+    mirrored = one.filter(F.col("i") != F.col("j")).select(
+        F.col("j").alias("i"), F.col("i").alias("j"), "n", "corr")
+    both = one.unionByName(mirrored)
+    return both.select(F.element_at(names, F.col("i") + 1).alias("col_a"),
+                       F.element_at(names, F.col("j") + 1).alias("col_b"), "n", "corr")
