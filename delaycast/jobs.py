@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from delaycast.operators import encode, sampling, stats
+from delaycast.operators import encode, metrics, sampling, stats
 from delaycast.plans import features as feat
+from delaycast.plans import modeling as ml
+from delaycast.plans import prepare as prep
+from delaycast.plans import reports
 from delaycast.plans import quality
 from delaycast.sources import weather as weather_source
 from delaycast.sources.airports import load_airports
-from delaycast.session import scratch_path
+from delaycast.sources.csv import write_csv_table
+from delaycast.session import checkpoint_root, scratch_path
 from delaycast.sources.flights import FLIGHT_SCHEMA, load_flights, read_raw_flights, write_table
 from delaycast.sources.weather import bounded_broadcast, load_weather
 
@@ -295,3 +299,222 @@ def one_hot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _hub_departures(spark, data_dir)
     wide = encode.indicators_wide(rows, ENCODED_COLUMNS, encode.levels(rows, ENCODED_COLUMNS))
     return wide.drop("Dep_Airport")
+
+
+# ---------------------------------------------------------------- models
+
+
+def _learning_table(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    """Learning rows with ``is_test``, checkpointed so every fit reads them, not their lineage."""
+    checkpoint_root(spark)
+    flights = _flights(spark, data_dir, feat.FEATURE_INPUT_COLUMNS)
+    rows = ml.learning_rows(feat.hub_day_features(flights, _weather(spark, data_dir)),
+                            flights.select("flight_id", "Arr_Delay"))
+    return ml.split_rows(rows, seed).checkpoint()
+
+
+def _train_test(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame, DataFrame]:
+    table = _learning_table(spark, data_dir, seed)
+    train = ml.add_folds(table.filter(~F.col("is_test")), FOLDS, seed)
+    return train, table.filter(F.col("is_test"))
+
+
+def _fit_and_score(spark, data_dir, seed, candidate) -> DataFrame:
+    train, test = _train_test(spark, data_dir, seed)
+    model = ml.fit(train, candidate, seed)
+    return ml.predict(model, test).select("flight_id", "Arr_Delay", "prediction")
+
+
+def linear_delay_regressor(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Ordinary least squares (intercept, no penalty) on the aircraft-day features; test predictions."""
+    return _fit_and_score(spark, data_dir, seed, ml.Candidate("linear"))
+
+
+def random_forest_delay_regressor(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Random forest of regression trees on bootstrap samples; test predictions."""
+    return _fit_and_score(spark, data_dir, seed, ml.Candidate("random_forest"))
+
+
+def gbt_delay_regressor(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Gradient-boosted regression trees (squared loss); test predictions."""
+    return _fit_and_score(spark, data_dir, seed, ml.Candidate("gbt"))
+
+
+# Candidates of the cross-validated search: a linear model and boosted trees.
+SEARCH_CANDIDATES = [ml.Candidate("linear"), ml.Candidate("gbt", {"maxIter": 20, "maxDepth": 4})]
+
+
+def _search(spark, data_dir, seed, max_trials=None, seconds=None):
+    train, test = _train_test(spark, data_dir, seed)
+    result = ml.cross_validate(spark, train, SEARCH_CANDIDATES, FOLDS, seed,
+                               ml.Budget(max_trials=max_trials, seconds=seconds))
+    return train, test, result
+
+
+def cv_model_search(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                    max_trials: int | None = None, seconds: float | None = None) -> DataFrame:
+    """Ten-fold cross-validated trial table of linear and boosted-tree candidates."""
+    return _search(spark, data_dir, seed, max_trials, seconds)[2].trials
+
+
+def out_of_fold_predictions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Every training row scored by the chosen family's model fitted without its fold."""
+    train, _, result = _search(spark, data_dir, seed)
+    return ml.out_of_fold(train, result.fold_models).select("flight_id", "fold", "Arr_Delay", "oof_prediction")
+
+
+def _holdout(spark, data_dir, seed):
+    train, test, result = _search(spark, data_dir, seed)
+    model = ml.fit(train, result.chosen, seed)
+    return train, test, result, model
+
+
+def holdout_scoring(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Test rows scored by the chosen candidate refitted on all training rows."""
+    _, test, _, model = _holdout(spark, data_dir, seed)
+    return ml.predict(model, test).select("flight_id", "Arr_Delay", "prediction")
+
+
+def permutation_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                           out_dir: str | None = None) -> DataFrame:
+    """Loss of accuracy per permuted feature on the test rows; the top five are written out."""
+    _, test, _, model = _holdout(spark, data_dir, seed)
+    imp = ml.permutation_importance(model, test, seed).persist()
+    write_table(imp.filter(F.col("rank") <= 5), out_dir or scratch_path(spark, "importance-top5"))
+    return imp
+
+
+def hyperparameter_tuning(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                          max_trials: int | None = None) -> DataFrame:
+    """Settings of the chosen family tried on a seeded validation part of the training rows."""
+    train, _, result = _search(spark, data_dir, seed)
+    family = result.chosen.name
+    return ml.tune(spark, train, family, ml.default_grid(family), seed, ml.Budget(max_trials=max_trials))
+
+
+def model_metrics_report(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """MSE, RMSE, MAE, R2 (raw) and RMSLE (floored) for out-of-fold and holdout predictions."""
+    train, test, result, model = _holdout(spark, data_dir, seed)
+    oof = ml.out_of_fold(train, result.fold_models).select(
+        F.lit("oof").alias("split"), "Arr_Delay", F.col("oof_prediction").alias("prediction"))
+    hold = ml.predict(model, test).select(F.lit("holdout").alias("split"), "Arr_Delay", "prediction")
+    both = oof.unionByName(hold)
+    m = metrics.regression_metrics(both, "Arr_Delay", "prediction", ["split"])
+    r = metrics.rmsle(both, "Arr_Delay", "prediction", ["split"]).select("split", "rmsle")
+    return m.join(r, "split").select("split", "n", "mse", "rmse", "mae", "r2", "rmsle")
+
+
+# ---------------------------------------------------------------- prepared table and its models
+
+
+def prepare_training_table(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                           fraction: float = SAMPLE_FRACTION, out_dir: str | None = None) -> DataFrame:
+    """Sampled ATL training table with sequence features, weather, medians and indicators.
+
+    Written as Parquet in date and daypart order to ``out_dir`` (or a new
+    scratch folder) with its correlation report beside it; returns the table
+    read back from the files.
+    """
+    checkpoint_root(spark)
+    path = out_dir or scratch_path(spark, "prepared")
+    flights = _flights(spark, data_dir)
+    prepared = prep.prepare(flights, _weather(spark, data_dir), fraction, seed)
+    write_table(prep.ordered_for_output(prepared), f"{path}/table")
+    table = spark.read.parquet(f"{path}/table")
+    write_table(prep.correlation_report(table), f"{path}/correlation")
+    return table
+
+
+def prepared_correlation_report(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Correlation of the numeric columns among the prepared table's first sixteen, two decimals."""
+    return prep.correlation_report(prepare_training_table(spark, data_dir, seed))
+
+
+def feature_typing(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Role of each prepared column (target, key, numeric, indicator, date, categorical, dropped)."""
+    return ml.feature_roles(prepare_training_table(spark, data_dir, seed))
+
+
+def train_delay_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                      out_dir: str | None = None, folds: int = FOLDS) -> DataFrame:
+    """Split the prepared table, search a 10-fold cross-validated regressor, score and explain.
+
+    Writes the answer table (CSV with header), metrics, top-five importance
+    and trial table under ``out_dir``; returns the answer rows. When a
+    holdout target or prediction is missing, metrics and answers are skipped
+    and an empty answer table is returned.
+    """
+    path = out_dir or scratch_path(spark, "train-delay-model")
+    prepared = prepare_training_table(spark, data_dir, seed, out_dir=f"{path}/prepared")
+    res = ml.train_on_prepared(spark, prepared, seed, folds, SEARCH_CANDIDATES)
+    write_table(res["trials"], f"{path}/trials")
+    if "answers" not in res:
+        return spark.createDataFrame([], prepared.select(*[c for c in reports.ANSWER_COLUMNS
+                                                            if c != "Predicted_Arr_Delay"])
+                                     .withColumn("Predicted_Arr_Delay", F.lit(0.0)).schema)
+    write_table(res["metrics"], f"{path}/metrics")
+    write_table(res["importance"].filter(F.col("rank") <= 5), f"{path}/importance_top5")
+    write_csv_table(res["answers"], f"{path}/answers")
+    return res["answers"]
+
+
+def _search_prepared(spark, data_dir, seed, out_dir):
+    path = out_dir or scratch_path(spark, "search-delay-model")
+    write = f"{path}/prepared"
+    prepare_training_table(spark, data_dir, seed, out_dir=write)
+    # The labelled read: the prepared table is read back from its files.
+    prepared = spark.read.parquet(f"{write}/table")
+    return path, ml.search_on_prepared(spark, prepared, seed)
+
+
+def search_delay_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                       out_dir: str | None = None, history: bool = False) -> DataFrame:
+    """Second search on the prepared table (80/20 holdout, imputing pipelines, tuning).
+
+    Writes the MAE/R2 report, and the search history as JSON when ``history``.
+    """
+    path, res = _search_prepared(spark, data_dir, seed, out_dir)
+    write_table(res["report"], f"{path}/report")
+    if history:
+        res["history"].write.mode("overwrite").json(f"{path}/history")
+    return res["predictions"]
+
+
+def search_history(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                   out_dir: str | None = None) -> DataFrame:
+    """The second search's evaluated candidates, written as JSON and returned."""
+    path, res = _search_prepared(spark, data_dir, seed, out_dir)
+    res["history"].write.mode("overwrite").json(f"{path}/history")
+    return spark.read.schema(res["history"].schema).json(f"{path}/history")
+
+
+def model_blend(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Inverse-MSE blend of every candidate's out-of-fold predictions.
+
+    One row per candidate with its out-of-fold MSE and weight, plus a
+    ``blend`` row with the blended predictor's out-of-fold MSE.
+    """
+    train, _, result = _search(spark, data_dir, seed)
+    scored = None
+    for name, models in result.all_fold_models.items():
+        part = ml.out_of_fold(train, models).select("flight_id", "Arr_Delay",
+                                                    F.col("oof_prediction").alias(f"p_{name}"))
+        scored = part if scored is None else scored.join(part.drop("Arr_Delay"), "flight_id")
+    names = list(result.all_fold_models)
+    errs = scored.agg(*[F.avg((F.col("Arr_Delay") - F.col(f"p_{n}")) ** 2).alias(n) for n in names]).first()
+    inv = {n: 1.0 / errs[n] if errs[n] else 0.0 for n in names}
+    total = sum(inv.values()) or 1.0
+    weights = {n: inv[n] / total for n in names}
+    blend = sum(F.lit(weights[n]) * F.col(f"p_{n}") for n in names)
+    blend_mse = scored.agg(F.avg((F.col("Arr_Delay") - blend) ** 2)).first()[0]
+    rows = [(n, weights[n], float(errs[n])) for n in names] + [("blend", 1.0, float(blend_mse))]
+    return spark.createDataFrame(rows, "candidate string, weight double, oof_mse double")
+
+
+def out_of_fold_target_encoding(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Tail_Number encoded by smoothed target means fitted outside each row's fold."""
+    table = _learning_table(spark, data_dir, seed)
+    train = ml.add_folds(table.filter(~F.col("is_test")), FOLDS, seed)
+    test = table.filter(F.col("is_test"))
+    enc = ml.target_encode_out_of_fold(train, test, "Tail_Number")
+    return enc.select("flight_id", "fold", "Tail_Number", "Arr_Delay", "Tail_Number_target_mean")

@@ -26,7 +26,8 @@ def build_session(master: str | None = None, app_name: str = "delaycast",
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
     if master:
-        builder = builder.master(master)
+        # Local runs: the driver is the only JVM, so it gets the memory.
+        builder = builder.master(master).config("spark.driver.memory", "8g")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
