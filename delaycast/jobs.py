@@ -23,6 +23,7 @@ from delaycast.sources.csv import write_csv_table
 from delaycast.session import checkpoint_root, scratch_path
 from delaycast.sources.flights import FLIGHT_SCHEMA, load_flights, read_raw_flights, write_table
 from delaycast.sources.weather import bounded_broadcast, load_weather
+from delaycast.streaming import incremental as inc
 
 
 def _path(data_dir: str, table: str) -> str:
@@ -518,3 +519,51 @@ def out_of_fold_target_encoding(spark: SparkSession, data_dir: str, seed: int =
     test = table.filter(F.col("is_test"))
     enc = ml.target_encode_out_of_fold(train, test, "Tail_Number")
     return enc.select("flight_id", "fold", "Tail_Number", "Arr_Delay", "Tail_Number_target_mean")
+
+
+# ---------------------------------------------------------------- streaming
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The flight table in the data folder is the feed; it lies in landing order.
+    return inc.flight_stream(spark, data_dir, file_glob="flights.parquet")
+
+
+def streaming_weather_enrich(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Flight records enriched with weather as they stream in; each record written once."""
+    state = state_dir or scratch_path(spark, "stream-weather-enrich")
+    query, out = inc.enrich_stream(spark, _feed(spark, data_dir), _weather(spark, data_dir), state)
+    _drain(query)
+    return inc.read_maintained(spark, out, ["flight_id", "FlightDate", "Dep_Airport", "Arr_Airport",
+                                            *feat.WEATHER_ROLE_COLUMNS])
+
+
+def streaming_daily_departures(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Departures per airport and day kept current as records (late ones included) stream in."""
+    state = state_dir or scratch_path(spark, "stream-daily-departures")
+    query, out = inc.daily_departures_stream(spark, _feed(spark, data_dir), state)
+    _drain(query)
+    return inc.read_maintained(spark, out, ["FlightDate", "Dep_Airport", "Daily_Departure_Count"])
+
+
+def incremental_previous_delay(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per-flight incoming aircraft delay and clipped target, revised as late records land."""
+    state = state_dir or scratch_path(spark, "stream-previous-delay")
+    query, out = inc.previous_delay_stream(spark, _feed(spark, data_dir), state)
+    _drain(query)
+    return inc.read_maintained(spark, out, ["flight_id", "Tail_Number", "FlightDate", "DepTime_order",
+                                            "Arr_Delay", "Delay_LastAircraft"])
+
+
+def incremental_aircraft_day_features(spark: SparkSession, data_dir: str,
+                                      state_dir: str | None = None) -> DataFrame:
+    """The ATL aircraft-day feature table, revised in place as records land."""
+    state = state_dir or scratch_path(spark, "stream-day-features")
+    query, out = inc.day_features_stream(spark, _feed(spark, data_dir), _weather(spark, data_dir), state)
+    _drain(query)
+    return inc.read_maintained(spark, out, feat.AIRCRAFT_DAY_COLUMNS)
