@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from delaycast.functions import nan_to_null
+from delaycast.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                  T.DecimalType)
@@ -41,14 +42,18 @@ def profile(df: DataFrame, cols: list[str] | None = None, approximate: bool = Fa
     """
     cols = cols if cols is not None else numeric_columns(df)
     values = long_values(df, cols)
+    moments = [F.count("value").alias("n"), F.avg("value").alias("mean"),
+               F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
+               F.max("value").alias("max")]
     if approximate:
-        q = F.percentile_approx("value", QUARTILES, APPROX_ACCURACY)
+        stats = values.groupBy("col").agg(
+            *moments, F.percentile_approx("value", QUARTILES, APPROX_ACCURACY).alias("_q"))
     else:
-        q = F.percentile("value", QUARTILES)
-    stats = values.groupBy("col").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), q.alias("_q"),
-        F.max("value").alias("max"))
+        quart = exact_quantiles(values, ["col"], "value", QUARTILES) \
+            .groupBy("col").agg(F.sort_array(F.collect_list(F.struct("p", "q"))).alias("_pq")) \
+            .select("col", F.transform("_pq", lambda s: s["q"]).alias("_q"))
+        # One row per column on each side: the join is between small tables.
+        stats = values.groupBy("col").agg(*moments).join(quart, "col", "left")
     # Columns with no value at all still get a row, with n = 0.
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "col string")
     out = names.join(F.broadcast(stats), "col", "left").select(
@@ -61,9 +66,13 @@ def profile(df: DataFrame, cols: list[str] | None = None, approximate: bool = Fa
 def medians(df: DataFrame, cols: list[str], approximate: bool = False) -> DataFrame:
     """(col, n, median) per column; exact medians average the two middle values."""
     values = long_values(df, cols)
-    med = (F.percentile_approx("value", 0.5, APPROX_ACCURACY) if approximate
-           else F.median("value"))
-    stats = values.groupBy("col").agg(F.count("value").alias("n"), med.cast("double").alias("median"))
+    if approximate:
+        stats = values.groupBy("col").agg(
+            F.count("value").alias("n"),
+            F.percentile_approx("value", 0.5, APPROX_ACCURACY).cast("double").alias("median"))
+    else:
+        stats = exact_quantiles(values, ["col"], "value", [0.5]).select(
+            "col", "n", F.col("q").alias("median"))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "col string")
     return names.join(F.broadcast(stats), "col", "left").select(
         "col", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "median")

@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from delaycast.functions import clip, daypart_order, weekday_from_monday
 from delaycast.operators.enrich import join_daily_dimension
+from delaycast.operators.quantiles import exact_quantiles
 from delaycast.operators.sequence import (
     add_group_count,
     add_group_position,
     add_sequence_columns,
     add_sum_of_earlier,
 )
+from delaycast.operators.stats import long_values
 from delaycast.sources.weather import MEASUREMENTS
 
 TAIL = "Tail_Number"
@@ -79,8 +81,17 @@ def join_weather_roles(flights: DataFrame, weather: DataFrame,
 
 
 def column_medians_row(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row with the exact (interpolated) median of each column, NULLs skipped."""
-    return df.agg(*[F.median(F.col(c).cast("double")).alias(f"_median_{c}") for c in cols])
+    """One row with the exact (interpolated) median of each column, NULLs skipped.
+
+    A column with no value gives NULL. Computed with ``exact_quantiles``, so
+    no column is gathered into one task.
+    """
+    values = long_values(df, cols)
+    med = exact_quantiles(values, ["col"], "value", [0.5])
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "col string")
+    full = names.join(F.broadcast(med), "col", "left")
+    return full.groupBy().pivot("col", cols).agg(F.first("q")).select(
+        *[F.col(f"`{c}`").alias(f"_median_{c}") for c in cols])
 
 
 def fill_with_medians(df: DataFrame, cols: list[str], medians: DataFrame | None = None) -> DataFrame:
