@@ -137,31 +137,39 @@ class SearchResult:
 
 
 def cross_validate(spark: SparkSession, train: DataFrame, candidates: list[Candidate], k: int, seed: int,
-                   budget: Budget | None = None, features: list[str] | None = None) -> SearchResult:
+                   budget: Budget | None = None, features: list[str] | None = None,
+                   parallelism: int = 4) -> SearchResult:
     """Fit every candidate on k-1 folds and score the held-out fold.
 
     ``train`` carries a ``fold`` column. Returns the trial table (candidate,
     fold, n_val, mse, chosen) and the chosen candidate's fold models, kept
-    for out-of-fold scoring. Validation errors of one candidate are summed
-    in a single aggregation over the union of its fold predictions.
+    for out-of-fold scoring. Up to ``parallelism`` fits run at once (each is
+    its own distributed Spark job); the budget is checked before each fit.
+    A candidate's validation errors are summed in one aggregation over the
+    union of its fold predictions.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     budget = budget or Budget()
     train = train.persist()
     rows, models = [], {}
     for cand in candidates:
-        scored, cand_models = [], {}
+        folds = []
         for f in range(k):
             if not budget.allows():
                 break
-            model = fit(train.filter(F.col("fold") != f), cand, seed, features)
             budget.spend()
-            cand_models[f] = model
-            scored.append(predict(model, train.filter(F.col("fold") == f)))
-        if len(cand_models) < k:
+            folds.append(f)
+        if len(folds) < k:
             break
-        union = scored[0]
-        for s in scored[1:]:
-            union = union.unionByName(s)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            fitted = list(pool.map(lambda f: fit(train.filter(F.col("fold") != f), cand, seed, features),
+                                   folds))
+        cand_models = dict(zip(folds, fitted))
+        union = None
+        for f, model in cand_models.items():
+            part = predict(model, train.filter(F.col("fold") == f))
+            union = part if union is None else union.unionByName(part)
         d = F.col(LABEL) - F.col("prediction")
         per_fold = union.groupBy("fold").agg(F.count(F.lit(1)).alias("n_val"), F.avg(d * d).alias("mse"))
         for r in per_fold.collect():
