@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.functions import DAYPART_ORDER
+from delaycast.sources.weather import bounded_broadcast
 
 RULES = ["repeated_record", "null_tail", "untidy_tail", "unknown_daypart", "unknown_airport",
          "missing_delay", "no_arrival_weather", "no_departure_weather"]
@@ -19,14 +20,18 @@ RULES = ["repeated_record", "null_tail", "untidy_tail", "unknown_daypart", "unkn
 
 def _flag_membership(df: DataFrame, keys: DataFrame, left_cols: list[str], right_cols: list[str],
                      out: str) -> DataFrame:
-    """``out`` is true when (left_cols) appears among ``keys`` (exact, NULL never matches)."""
+    """``out`` is true when (left_cols) appears among ``keys`` (exact, NULL never matches).
+
+    The key table (airport codes, weather airport-days) is counted before it
+    is broadcast.
+    """
     marked = keys.select(*[F.col(r).alias(f"_k{i}") for i, r in enumerate(right_cols)]).distinct() \
         .withColumn(out, F.lit(True))
     cond = None
     for i, c in enumerate(left_cols):
         term = F.col(c) == F.col(f"_k{i}")
         cond = term if cond is None else cond & term
-    joined = df.join(F.broadcast(marked), cond, "left")
+    joined = df.join(bounded_broadcast(marked), cond, "left")
     return joined.withColumn(out, F.coalesce(F.col(out), F.lit(False))) \
         .drop(*[f"_k{i}" for i in range(len(right_cols))])
 
