@@ -6,9 +6,10 @@ single task. Here each target rank is located in two steps:
 1. one aggregation gives the count and approximate quantiles slightly below
    and above each target probability; their rank error is at most n /
    ACCURACY, so the exact order statistics lie between them;
-2. only the values in that narrow band are kept, collapsed to (value,
-   count) - so ties cost one row - and ranked, offset by the number of
-   values below the band.
+2. in one aggregation, values below the band collapse to one row per
+   group and values inside it to (value, count) - so ties cost one row;
+   a running count over the band, starting with the below-band row, gives
+   every band value its rank.
 
 For small groups (n < 2 * ACCURACY) the band is the whole group. Results
 interpolate linearly between order statistics, like ``percentile``.
@@ -46,16 +47,19 @@ def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[
         "_r", (F.col("_n") - 1).cast("double") * F.col("p"))
     bounds = bounds.withColumns({"_k0": F.floor("_r").cast("long")}).withColumn(
         "_k1", F.least(F.col("_k0") + 1, F.col("_n") - 1))
-    joined = values.join(F.broadcast(bounds), keys, "inner")
-    inside = (F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))
-    below = joined.groupBy(*keys, "p").agg(F.sum(F.when(F.col(value) < F.col("_lo"), 1).otherwise(0))
-                                           .cast("long").alias("_below"))
-    band = joined.filter(inside).groupBy(*keys, "p", value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys, "p").orderBy(value)
-    band = band.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    band = band.join(F.broadcast(below), [*keys, "p"]).join(F.broadcast(bounds), [*keys, "p"])
-    first = F.col("_below") + F.col("_cum") - F.col("_c")
-    last = F.col("_below") + F.col("_cum") - 1
+    # One aggregation: values below the band collapse into a single NULL-valued
+    # row per group, values in the band into (value, count); values above are dropped.
+    joined = values.join(F.broadcast(bounds), keys, "inner").filter(F.col(value) <= F.col("_hi"))
+    banded = joined.withColumn("_v", F.when(F.col(value) >= F.col("_lo"), F.col(value)))
+    groups = [*keys, "p", "_n", "_r", "_k0", "_k1"]
+    counts = banded.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # Running count with the below-band row first: it carries the offset.
+    w = Window.partitionBy(*keys, "p").orderBy(F.col("_v").asc_nulls_first())
+    band = counts.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
+        .filter(F.col("_v").isNotNull())
+    first = F.col("_cum") - F.col("_c")
+    last = F.col("_cum") - 1
+    value = "_v"
 
     def at(k):
         return F.max(F.when((first <= F.col(k)) & (F.col(k) <= last), F.col(value)))
