@@ -218,36 +218,37 @@ def permute_within_buckets(rows: DataFrame, cols: list[str], seed: int, bucket_r
 
 
 def permutation_importance(model: PipelineModel, test: DataFrame, seed: int,
-                           features: list[str] | None = None, batch: int = 16) -> DataFrame:
+                           features: list[str] | None = None) -> DataFrame:
     """Per feature: MSE after permuting it minus MSE before; rank 1 is the largest.
 
-    The permuted values are computed once and persisted. Features are then
-    scored ``batch`` at a time: the variants of a batch are stacked with a
-    ``Feature`` label, transformed once and their errors aggregated by
-    label, which keeps every plan small however many features there are.
+    One pass scores every variant: each test row is expanded into one copy
+    per feature (plus the unpermuted copy), the copy's feature array takes
+    the permuted value in that feature's slot only (a ``transform`` lambda,
+    so the plan stays small however many features there are), and the
+    fitted regressor scores all copies; errors are aggregated per variant.
+    ``model`` is a pipeline whose last stage is the regressor and whose
+    assembler takes ``features`` in order.
     """
+    from pyspark.ml.functions import array_to_vector
+
     features = features or FEATURES
-    permuted = permute_within_buckets(test, features, seed).persist()
-    d = F.col(LABEL) - F.col("prediction")
+    permuted = permute_within_buckets(test, features, seed)
+    nan = F.lit(float("nan"))
 
-    def errors(variants):
-        stacked = variants[0]
-        for v in variants[1:]:
-            stacked = stacked.unionByName(v)
-        return predict(model, stacked).groupBy("Feature").agg(F.avg(d * d).alias("mse")).collect()
+    def arr(names):
+        return F.array(*[F.coalesce(F.col(f"`{c}`").cast("double"), nan) for c in names])
 
-    base = errors([permuted.select(F.lit("").alias("Feature"), LABEL, *features)])[0]["mse"]
-    rows = []
-    for start in range(0, len(features), batch):
-        chunk = features[start:start + batch]
-        variants = []
-        for c in chunk:
-            cols = [F.col(f"`{c}__perm`").alias(c) if f == c else F.col(f"`{f}`") for f in features]
-            variants.append(permuted.select(F.lit(c).alias("Feature"), LABEL, *cols))
-        rows += [(r["Feature"], float(r["mse"] - base)) for r in errors(variants)]
-    permuted.unpersist()
-    rows.sort(key=lambda r: (-r[1], r[0]))
-    ranked = [(f, imp, i) for i, (f, imp) in enumerate(rows, start=1)]
+    rows = permuted.select(F.col(LABEL), arr(features).alias("_o"),
+                           arr([f"{c}__perm" for c in features]).alias("_p"))
+    variants = rows.withColumn("_v", F.explode(F.sequence(F.lit(-1), F.lit(len(features) - 1))))
+    swapped = F.transform("_o", lambda x, i: F.when(i == F.col("_v"), F.col("_p")[i]).otherwise(x))
+    scored = model.stages[-1].transform(variants.withColumn("features", array_to_vector(swapped)))
+    d = F.col(LABEL) - F.col("prediction")
+    errors = {r["_v"]: r["mse"] for r in scored.groupBy("_v").agg(F.avg(d * d).alias("mse")).collect()}
+    base = errors[-1]
+    rows_out = sorted(((features[v], float(m - base)) for v, m in errors.items() if v >= 0),
+                      key=lambda r: (-r[1], r[0]))
+    ranked = [(f, imp, i) for i, (f, imp) in enumerate(rows_out, start=1)]
     return test.sparkSession.createDataFrame(ranked, "Feature string, Importance double, rank int")
 
 
