@@ -217,7 +217,7 @@ def flight_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profiles and statistics
 
-# Numeric flight columns whose medians the project imputes with.
+# Numeric flight columns whose medians are used for imputation.
 MEDIAN_COLUMNS = ["Day_Of_Week", "Dep_Delay", "Dep_Delay_Tag", "Arr_Delay", "Flight_Duration",
                   "Delay_Carrier", "Delay_Weather", "Delay_NAS", "Delay_Security",
                   "Delay_LastAircraft", "Aircraft_age"]
@@ -240,12 +240,13 @@ def profile_raw_inputs(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Count, mean, deviation, extremes and exact quartiles of every numeric input column.
 
     Repeated records count as delivered: this profiles the files. One
-    profile per input table is written under ``out_dir`` when given.
+    profile per input table is written (``out_dir/tbl=<table>``, or a new
+    scratch folder) and the written profiles are returned.
     """
-    out = _raw_profiles(spark, data_dir, approximate=False)
-    if out_dir:
-        write_table(out, out_dir, partition_by=["tbl"])
-    return out
+    path = out_dir or scratch_path(spark, "profiles")
+    write_table(_raw_profiles(spark, data_dir, approximate=False), path, partition_by=["tbl"])
+    out = spark.read.parquet(path)
+    return out.select("tbl", *[c for c in out.columns if c != "tbl"])
 
 
 def approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:

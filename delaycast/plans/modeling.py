@@ -222,7 +222,7 @@ def permutation_importance(model: PipelineModel, test: DataFrame, seed: int,
     """Per feature: MSE after permuting it minus MSE before; rank 1 is the largest.
 
     One pass scores every variant: each test row is expanded into one copy
-    per feature (plus the unpermuted copy), the copy's feature array takes
+    per feature, beside its unpermuted prediction; the copy's feature array takes
     the permuted value in that feature's slot only (a ``transform`` lambda,
     so the plan stays small however many features there are), and the
     fitted regressor scores all copies; errors are aggregated per variant.
@@ -238,16 +238,20 @@ def permutation_importance(model: PipelineModel, test: DataFrame, seed: int,
     def arr(names):
         return F.array(*[F.coalesce(F.col(f"`{c}`").cast("double"), nan) for c in names])
 
+    regressor = model.stages[-1]
     rows = permuted.select(F.col(LABEL), arr(features).alias("_o"),
                            arr([f"{c}__perm" for c in features]).alias("_p"))
-    variants = rows.withColumn("_v", F.explode(F.sequence(F.lit(-1), F.lit(len(features) - 1))))
+    # The unpermuted prediction of each row, kept beside it.
+    base = regressor.transform(rows.withColumn("features", array_to_vector(F.col("_o")))) \
+        .withColumnRenamed("prediction", "_base").drop("features")
+    variants = base.withColumn("_v", F.explode(F.sequence(F.lit(0), F.lit(len(features) - 1))))
     swapped = F.transform("_o", lambda x, i: F.when(i == F.col("_v"), F.col("_p")[i]).otherwise(x))
-    scored = model.stages[-1].transform(variants.withColumn("features", array_to_vector(swapped)))
-    d = F.col(LABEL) - F.col("prediction")
-    errors = {r["_v"]: r["mse"] for r in scored.groupBy("_v").agg(F.avg(d * d).alias("mse")).collect()}
-    base = errors[-1]
-    rows_out = sorted(((features[v], float(m - base)) for v, m in errors.items() if v >= 0),
-                      key=lambda r: (-r[1], r[0]))
+    scored = regressor.transform(variants.withColumn("features", array_to_vector(swapped)))
+    after = (F.col(LABEL) - F.col("prediction")) ** 2
+    before = (F.col(LABEL) - F.col("_base")) ** 2
+    # Per-row differences: a feature the model ignores contributes exact zeros.
+    loss = {r["_v"]: r["d"] for r in scored.groupBy("_v").agg(F.avg(after - before).alias("d")).collect()}
+    rows_out = sorted(((features[v], float(d)) for v, d in loss.items()), key=lambda r: (-r[1], r[0]))
     ranked = [(f, imp, i) for i, (f, imp) in enumerate(rows_out, start=1)]
     return test.sparkSession.createDataFrame(ranked, "Feature string, Importance double, rank int")
 
@@ -366,7 +370,7 @@ def target_encode_out_of_fold(train: DataFrame, test: DataFrame, col: str, smoot
 
 def train_on_prepared(spark: SparkSession, prepared: DataFrame, seed: int, folds: int,
                       candidates: list[Candidate], budget: Budget | None = None) -> dict:
-    """Split, cross-validate, score out-of-fold and holdout, explain: the study's main run.
+    """Split, cross-validate, score out-of-fold and holdout, explain: the main training run.
 
     ``prepared`` is the prepared table; rows with any NULL are dropped first.
     Returns a dict of DataFrames: ``answers`` (holdout rows with the floored,

@@ -102,3 +102,11 @@ def test_target_encoding_matches_brute_force(spark):
     t1 = tr[tr["tail"] == "T1"]
     assert abs(got.loc[100, "Tail_Number_target_mean"] - (t1["y"].sum() + 2 * prior) / (len(t1) + 2)) < 1e-9
     assert abs(got.loc[101, "Tail_Number_target_mean"] - prior) < 1e-9
+
+
+def test_ignored_feature_has_exactly_zero_importance(spark):
+    rows = [(i, float(i % 9), 3.0, float((i % 9) * 2 + (i % 2))) for i in range(1, 400)]
+    df = spark.createDataFrame(rows, "flight_id long, a double, b double, Arr_Delay double")
+    model = ml.fit(df, ml.Candidate("gbt", {"maxIter": 5, "maxDepth": 3}), 1, ["a", "b"])
+    imp = {r.Feature: r for r in ml.permutation_importance(model, df, 1, ["a", "b"]).collect()}
+    assert imp["b"].Importance == 0.0 and imp["a"].Importance > 0 and imp["a"].rank == 1
