@@ -310,8 +310,10 @@ def _learning_table(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     """Learning rows with ``is_test``, checkpointed so every fit reads them, not their lineage."""
     checkpoint_root(spark)
     flights = _flights(spark, data_dir, feat.FEATURE_INPUT_COLUMNS)
-    rows = ml.learning_rows(feat.hub_day_features(flights, _weather(spark, data_dir)),
-                            flights.select("flight_id", "Arr_Delay"))
+    features = feat.hub_day_features(flights, _weather(spark, data_dir),
+                                     keep=feat.AIRCRAFT_DAY_COLUMNS + ["Arr_Delay"])
+    # Checkpointed before the exact split, which reads its input more than once.
+    rows = ml.learning_rows(features).checkpoint()
     return ml.split_rows(rows, seed).checkpoint()
 
 

@@ -32,14 +32,13 @@ LABEL = "Arr_Delay"
 KEY = "flight_id"
 
 
-def learning_rows(features: DataFrame, targets: DataFrame) -> DataFrame:
-    """Feature rows joined to their clipped target; incomplete rows left out.
+def learning_rows(features: DataFrame) -> DataFrame:
+    """Feature rows with their target clipped to [0, 60]; incomplete rows left out.
 
-    ``targets`` holds (flight_id, Arr_Delay) with the raw delay. Both sides are
-    keyed on flight_id; the join shuffles on it once.
+    ``features`` carries the raw ``Arr_Delay`` beside the features, so the
+    target needs no join back to the flights.
     """
-    y = targets.select(KEY, clip(LABEL, 0.0, 60.0).alias(LABEL))
-    df = features.join(y, KEY, "inner")
+    df = features.withColumn(LABEL, clip(LABEL, 0.0, 60.0))
     complete = F.col(LABEL).isNotNull()
     for c in FEATURES:
         complete = complete & F.col(c).isNotNull()
@@ -382,7 +381,7 @@ def train_on_prepared(spark: SparkSession, prepared: DataFrame, seed: int, folds
     complete = prepared.dropna(how="any")
     roles = feature_roles(complete)
     inputs, feats = model_inputs(complete, roles)
-    table = split_rows(inputs, seed).checkpoint()
+    table = split_rows(inputs.checkpoint(), seed).checkpoint()
     train = add_folds(table.filter(~F.col("is_test")), folds, seed)
     test = table.filter(F.col("is_test"))
     result = cross_validate(spark, train, candidates, folds, seed, budget, feats)
@@ -425,7 +424,7 @@ def search_on_prepared(spark: SparkSession, prepared: DataFrame, seed: int = 42,
     present = inputs.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in feats]).first().asDict()
     feats = [c for c in feats if present[c] > 0]
     inputs = inputs.withColumns({c: F.col(f"`{c}`").cast("double") for c in feats})
-    table = sampling.flag_smallest_fraction(inputs, KEY, 0.2, seed, "holdout", "is_test",
+    table = sampling.flag_smallest_fraction(inputs.checkpoint(), KEY, 0.2, seed, "holdout", "is_test",
                                             "half_even").checkpoint()
     train, test = table.filter(~F.col("is_test")), table.filter(F.col("is_test"))
     filled = [f"{c}__filled" for c in feats]
