@@ -567,6 +567,6 @@ def incremental_aircraft_day_features(spark: SparkSession, data_dir: str,
                                       state_dir: str | None = None) -> DataFrame:
     """The ATL aircraft-day feature table, revised in place as records land."""
     state = state_dir or scratch_path(spark, "stream-day-features")
-    query, out = inc.day_features_stream(spark, _feed(spark, data_dir), _weather(spark, data_dir), state)
+    query, parts = inc.day_features_stream(spark, _feed(spark, data_dir), _weather(spark, data_dir), state)
     _drain(query)
-    return inc.read_maintained(spark, out, feat.AIRCRAFT_DAY_COLUMNS)
+    return inc.assemble_day_features(spark, parts)

@@ -69,3 +69,30 @@ def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[
     q = F.col("_v0") + (F.col("_r") - F.col("_k0")) * (F.col("_v1") - F.col("_v0"))
     q = F.when(missing, F.raise_error(F.lit("quantile band missed its rank")).cast("double")).otherwise(q)
     return picked.select(*keys, "p", F.col("_n").alias("n"), q.alias("q"))
+
+
+def quantiles_from_counts(counts: DataFrame, keys: list[str], value: str, count: str,
+                          probs: list[float]) -> DataFrame:
+    """(keys..., p, n, q) from a histogram of (value, count) rows, exactly.
+
+    The histogram holds one row per distinct value, so the ranking window
+    covers distinct values only.
+    """
+    merged = counts.groupBy(*keys, value).agg(F.sum(count).alias("_c"))
+    w = Window.partitionBy(*keys).orderBy(value)
+    ranked = merged.withColumns({
+        "_cum": F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+        "_n": F.sum("_c").over(Window.partitionBy(*keys))})
+    probs_df = counts.sparkSession.createDataFrame([(float(p),) for p in probs], "p double")
+    ranked = ranked.crossJoin(F.broadcast(probs_df)).withColumn(
+        "_r", (F.col("_n") - 1).cast("double") * F.col("p"))
+    ranked = ranked.withColumn("_k0", F.floor("_r").cast("long")).withColumn(
+        "_k1", F.least(F.col("_k0") + 1, F.col("_n") - 1))
+    first, last = F.col("_cum") - F.col("_c"), F.col("_cum") - 1
+
+    def at(k):
+        return F.max(F.when((first <= F.col(k)) & (F.col(k) <= last), F.col(value)))
+
+    picked = ranked.groupBy(*keys, "p", "_n", "_r", "_k0").agg(at("_k0").alias("_v0"), at("_k1").alias("_v1"))
+    q = F.col("_v0") + (F.col("_r") - F.col("_k0")) * (F.col("_v1") - F.col("_v0"))
+    return picked.select(*keys, "p", F.col("_n").alias("n"), q.alias("q"))

@@ -9,6 +9,10 @@ files in landing order) and handles each micro-batch in ``foreachBatch``:
    recomputed from the landed records and replaced with a dynamic partition
    overwrite - an upsert per partition.
 
+The aircraft-day feature table depends on global medians and per-day
+counts, so it is kept as per-bucket components (sequence features, value
+histograms, day counts) and assembled from them with small broadcast joins.
+
 Re-delivered records are exact copies and are de-duplicated on recompute,
 so they change nothing. A micro-batch that is replayed after a failure
 appends copies and rewrites the same partitions with the same rows, so the
@@ -23,6 +27,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaycast.functions import weekday_from_monday
+from delaycast.operators.quantiles import quantiles_from_counts
+from delaycast.operators.sequence import add_group_position, add_sum_of_earlier
 from delaycast.plans import features as feat
 from delaycast.sources.flights import FLIGHT_SCHEMA, distinct_records, typed_flights
 
@@ -130,8 +137,14 @@ def daily_departures_stream(spark: SparkSession, stream: DataFrame, state_dir: s
 # ---------------------------------------------------------------- aircraft sequences
 
 def aircraft_bucket(buckets: int):
-    """Bucket of an aircraft; all of one aircraft's records share it."""
-    return F.pmod(F.xxhash64(F.col("Tail_Number")), F.lit(buckets)).cast("int")
+    """Bucket of an aircraft; all of one aircraft's records share it.
+
+    Records without an aircraft need no sequence context, so they are spread
+    over all buckets by their own id instead of piling into one.
+    """
+    key = F.when(F.col("Tail_Number").isNull(), F.xxhash64(F.col("flight_id"))) \
+        .otherwise(F.xxhash64(F.col("Tail_Number")))
+    return F.pmod(key, F.lit(buckets)).cast("int")
 
 
 def previous_delay_handler(spark: SparkSession, landed: str, out: str, buckets: int):
@@ -162,43 +175,72 @@ def previous_delay_stream(spark: SparkSession, stream: DataFrame, state_dir: str
     return query, out
 
 
-def day_features_handler(spark: SparkSession, weather: DataFrame, landed: str, out: str):
-    """Land the batch, recompute the feature table, and replace the days whose rows changed.
+def day_features_handler(spark: SparkSession, weather: DataFrame, landed: str, parts: dict,
+                         buckets: int, airports: list[str]):
+    """Land the batch by aircraft bucket and rebuild the touched buckets' components.
 
-    A late record can move the global temperature medians, so every row is
-    recomputed; only the days holding a new or revised row are rewritten.
+    Per bucket, three component tables are replaced: the kept departures'
+    sequence features with their raw arrival temperatures; a histogram of
+    arrival tmin/tmax values over all the bucket's flights; and the number of
+    kept departures with an aircraft per day. The feature table is assembled
+    from them (``assemble_day_features``): medians and day counts are global,
+    but merging per-bucket histograms and counts is small work.
     """
-    cols = feat.AIRCRAFT_DAY_COLUMNS
-
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows = distinct_records(typed_flights(batch).select("flight_id", *feat.FEATURE_INPUT_COLUMNS))
-        if rows.isEmpty():
+        rows = typed_flights(batch).select("flight_id", *feat.FEATURE_INPUT_COLUMNS)
+        rows = distinct_records(rows).withColumn("bucket", aircraft_bucket(buckets)).persist()
+        touched = _values(rows, "bucket")
+        if not touched:
+            rows.unpersist()
             return
-        _append(rows, landed, "FlightDate")
-        history = distinct_records(spark.read.parquet(landed).select("flight_id", *feat.FEATURE_INPUT_COLUMNS))
-        fresh = feat.hub_day_features(history, weather).persist()
-        if _exists(spark, out):
-            old = spark.read.parquet(out).select(*cols)
-            same = F.lit(True)
-            for c in cols[1:]:
-                same = same & fresh[c].eqNullSafe(old[c])
-            changed = fresh.join(old, fresh["flight_id"] == old["flight_id"], "left") \
-                .filter(old["flight_id"].isNull() | ~same).select(fresh["FlightDate"]).distinct()
-            days = [r[0] for r in changed.collect()]
-        else:
-            days = _values(fresh, "FlightDate")
-        if days:
-            _overwrite_partitions(fresh.filter(F.col("FlightDate").isin(days)).select(*cols), out, "FlightDate")
-        fresh.unpersist()
+        _append(rows, landed, "bucket")
+        history = distinct_records(spark.read.parquet(landed).filter(F.col("bucket").isin(touched)))
+        seq = feat.with_previous_delay(history)
+        seq = feat.join_weather_roles(seq, weather, {"Arr_Airport": ""}, ["tmin", "tmax"]).persist()
+        # Arrival temperatures of every flight in the bucket, as (value, count).
+        hist = seq.select(F.col("bucket"), F.col("tmin"), F.col("tmax")) \
+            .unpivot(["bucket"], ["tmin", "tmax"], "col", "value").filter(F.col("value").isNotNull()) \
+            .groupBy("bucket", "col", "value").agg(F.count(F.lit(1)).alias("count"))
+        hub = seq.filter(F.col("Dep_Airport").isin(airports))
+        order = feat.WITHIN_DAY_ORDER
+        hub = add_group_position(hub, [feat.TAIL, feat.DAY], order, "Flight_Order", null_key=feat.TAIL)
+        hub = add_sum_of_earlier(hub, [feat.TAIL, feat.DAY], order, "Delay_LastAircraft",
+                                 "PreviousFlights_Delay", null_key=feat.TAIL)
+        hub = hub.select("bucket", "flight_id", feat.TAIL, feat.DAY, "DepTime_order", "Delay_LastAircraft",
+                         "Flight_Order", "PreviousFlights_Delay", "tmin", "tmax")
+        counts = hub.groupBy("bucket", feat.DAY).agg(F.count("Flight_Order").alias("n"))
+        _overwrite_partitions(hub, parts["sequence"], "bucket")
+        _overwrite_partitions(hist, parts["temperatures"], "bucket")
+        _overwrite_partitions(counts, parts["departures"], "bucket")
+        seq.unpersist()
+        rows.unpersist()
 
     return handle
 
 
-def day_features_stream(spark: SparkSession, stream: DataFrame, weather: DataFrame, state_dir: str):
-    landed, out = os.path.join(state_dir, "landed"), os.path.join(state_dir, "day_features")
-    query = _run(stream, day_features_handler(spark, weather, landed, out),
-                 os.path.join(state_dir, "checkpoint"))
-    return query, out
+def assemble_day_features(spark: SparkSession, parts: dict) -> DataFrame:
+    """The aircraft-day feature table from its maintained components."""
+    hub = spark.read.parquet(parts["sequence"])
+    med = quantiles_from_counts(spark.read.parquet(parts["temperatures"]), ["col"], "value", "count", [0.5])
+    med = med.groupBy().pivot("col", ["tmin", "tmax"]).agg(F.first("q")) \
+        .select(F.col("tmin").alias("_mtmin"), F.col("tmax").alias("_mtmax"))
+    # One row per day: a small, fixed domain, broadcast.
+    days = spark.read.parquet(parts["departures"]).groupBy(feat.DAY).agg(
+        F.sum("n").cast("long").alias("Daily_Departure_Count"))
+    out = hub.join(F.broadcast(days), feat.DAY, "left").crossJoin(F.broadcast(med))
+    out = out.withColumns({
+        "DayOfWeek": weekday_from_monday(feat.DAY), "Month": F.month(feat.DAY),
+        "TempDiff": F.coalesce("tmax", "_mtmax") - F.coalesce("tmin", "_mtmin")})
+    return out.select(*feat.AIRCRAFT_DAY_COLUMNS)
+
+
+def day_features_stream(spark: SparkSession, stream: DataFrame, weather: DataFrame, state_dir: str,
+                        buckets: int = DEFAULT_BUCKETS, airports: list[str] | None = None):
+    landed = os.path.join(state_dir, "landed")
+    parts = {name: os.path.join(state_dir, name) for name in ("sequence", "temperatures", "departures")}
+    handler = day_features_handler(spark, weather, landed, parts, buckets, airports or feat.HUB_AIRPORTS)
+    query = _run(stream, handler, os.path.join(state_dir, "checkpoint"))
+    return query, parts
 
 
 def read_maintained(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -60,8 +60,8 @@ CASES = {
     "weather_enrich": (lambda s, st, w, d: inc.enrich_stream(s, st, w, d),
                        ["flight_id", "FlightDate", "Dep_Airport", "Arr_Airport"] +
                        jobs.feat.WEATHER_ROLE_COLUMNS, jobs.flight_weather_join),
-    "day_features": (lambda s, st, w, d: inc.day_features_stream(s, st, w, d),
-                     jobs.feat.AIRCRAFT_DAY_COLUMNS, jobs.aircraft_day_features),
+    "day_features": (lambda s, st, w, d: inc.day_features_stream(s, st, w, d, buckets=8),
+                     None, jobs.aircraft_day_features),
 }
 
 
@@ -77,4 +77,5 @@ def test_stream_with_restart_equals_batch(spark, odd, feed_parts, case):
     _add_files(feed, feed_parts, 3, 6)
     q, out = start(spark, inc.flight_stream(spark, feed, max_files_per_trigger=2), weather, state)
     q.awaitTermination()
-    _same(inc.read_maintained(spark, out, cols), batch_job(spark, odd))
+    result = inc.assemble_day_features(spark, out) if cols is None else inc.read_maintained(spark, out, cols)
+    _same(result, batch_job(spark, odd))
