@@ -41,3 +41,21 @@ def test_conflicting_weather_fails_naming_the_key(spark, odd):
     clash = raw.limit(1).withColumn("tmax", F.lit(99.5))
     with pytest.raises(Exception, match="conflicting weather rows"):
         clean_weather(raw.unionByName(clash)).collect()
+
+
+def test_csv_reads_missing_tokens_and_doubled_quotes(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from delaycast.sources.csv import read_csv_table, write_csv_table
+
+    path = scratch_dir + "/in.csv"
+    with open(path, "w") as f:
+        f.write('x,t\nNA,"a ""q"", b"\n2.5,plain\n')
+    schema = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("t", T.StringType())])
+    rows = read_csv_table(spark, path, schema).orderBy("t").collect()
+    assert rows[0]["x"] is None and rows[0]["t"] == 'a "q", b'
+    assert rows[1]["x"] == 2.5
+    out = scratch_dir + "/out"
+    write_csv_table(read_csv_table(spark, path, schema), out)
+    back = read_csv_table(spark, out, schema).orderBy("t").collect()
+    assert back == rows
