@@ -14,17 +14,21 @@ statistics per partition. The driver only orchestrates the trials.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from delaycast.functions import clip, seeded_uniform
+from delaycast.operators import metrics as mt
 from delaycast.operators import sampling
+from delaycast.plans import reports
 
 FEATURES = ["DepTime_order", "Delay_LastAircraft", "Flight_Order", "PreviousFlights_Delay",
             "Daily_Departure_Count", "DayOfWeek", "Month", "TempDiff"]
@@ -147,8 +151,6 @@ def cross_validate(spark: SparkSession, train: DataFrame, candidates: list[Candi
     A candidate's validation errors are summed in one aggregation over the
     union of its fold predictions.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     budget = budget or Budget()
     train = train.persist()
     rows, models = [], {}
@@ -228,8 +230,6 @@ def permutation_importance(model: PipelineModel, test: DataFrame, seed: int,
     ``model`` is a pipeline whose last stage is the regressor and whose
     assembler takes ``features`` in order.
     """
-    from pyspark.ml.functions import array_to_vector
-
     features = features or FEATURES
     permuted = permute_within_buckets(test, features, seed)
     nan = F.lit(float("nan"))
@@ -267,14 +267,23 @@ def tune(spark: SparkSession, train: DataFrame, family: str, grid: list[dict], s
     staged = train.withColumn("_val", seeded_uniform(seed, "validation", KEY) < F.lit(validation_fraction))
     staged = staged.persist()
     fit_rows, val_rows = staged.filter(~F.col("_val")), staged.filter(F.col("_val"))
-    results = []
+    trials = []
     for i, params in enumerate(grid, start=1):
         if not budget.allows():
             break
-        cand = Candidate(family, params)
-        model = fit(fit_rows, cand, seed, features, prefix)
         budget.spend()
-        results.append((i, cand.describe(), mse(predict(model, val_rows))))
+        trials.append((i, Candidate(family, params)))
+
+    def run(trial):
+        i, cand = trial
+        model = fit(fit_rows, cand, seed, features, prefix)
+        return i, cand.describe(), mse(predict(model, val_rows))
+
+    # Trials are independent fits; a few run at once, each a distributed job.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(run, trials))
+    if not results:
+        raise RuntimeError("the budget allowed no tuning trial")
     best = min(results, key=lambda r: (r[2], r[0]))[0]
     schema = T.StructType([T.StructField("trial", T.IntegerType()), T.StructField("settings", T.StringType()),
                            T.StructField("val_mse", T.DoubleType()), T.StructField("chosen", T.BooleanType())])
@@ -375,9 +384,6 @@ def train_on_prepared(spark: SparkSession, prepared: DataFrame, seed: int, folds
     Returns a dict of DataFrames: ``answers`` (holdout rows with the floored,
     rounded prediction), ``metrics``, ``importance``, ``trials``, ``guard``.
     """
-    from delaycast.operators import metrics as mt
-    from delaycast.plans import reports
-
     complete = prepared.dropna(how="any")
     roles = feature_roles(complete)
     inputs, feats = model_inputs(complete, roles)
@@ -415,10 +421,6 @@ def search_on_prepared(spark: SparkSession, prepared: DataFrame, seed: int = 42,
     Returns ``predictions`` (flight_id, Arr_Delay, prediction), ``history``
     (every evaluated candidate) and ``report`` (MAE and R2, two decimals).
     """
-    from pyspark.ml.feature import Imputer
-
-    from delaycast.operators import metrics as mt
-
     roles = feature_roles(prepared)
     inputs, feats = model_inputs(prepared, roles)
     present = inputs.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in feats]).first().asDict()
