@@ -13,7 +13,9 @@ def build_session(master: str | None = None, app_name: str = "delaycast",
     """Session with adaptive execution on and the web UI off.
 
     On a cluster the master and resources come from spark-submit; ``master``
-    is only set for local runs and tests.
+    is only set for local runs and tests. At large scale pass
+    ``shuffle_partitions`` as roughly the shuffled bytes / 256 MB (for example
+    several tens of thousands); adaptive execution merges what is too small.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -24,6 +26,9 @@ def build_session(master: str | None = None, app_name: str = "delaycast",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # Shuffles start wide and adaptive execution coalesces them to about
+        # this size per task, so partitions fit in executor memory at any scale.
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
     )
     if master:
         # Local runs: the driver is the only JVM, so it gets the memory.

@@ -44,3 +44,42 @@ def test_approximate_medians_are_close_in_rank(spark, odd):
     assert exact.keys() == approx.keys()
     for col, r in exact.items():
         assert approx[col].n == r.n
+
+
+def _rank_ok(values, q, p, tol):
+    """q is one of the values, and some copy of it sits within tol ranks of the exact rank."""
+    import numpy as np
+
+    v = np.sort(np.asarray(values, dtype=float))
+    if q not in set(v):
+        return False
+    lo, hi = np.searchsorted(v, q, "left"), np.searchsorted(v, q, "right") - 1
+    target = (len(v) - 1) * p
+    return lo - tol <= target <= hi + tol
+
+
+def test_approximate_profile_ranks_within_one_percent(spark, odd):
+    import duckdb
+
+    prof = {(r.tbl, r.col): r for r in jobs.approx_profile(spark, odd).collect()}
+    con = duckdb.connect()
+    for (tbl, col), r in prof.items():
+        if r.n == 0:
+            continue
+        vals = [x[0] for x in con.execute(
+            f"SELECT CAST({col} AS DOUBLE) FROM read_parquet('{odd}/{tbl}.parquet') "
+            f"WHERE {col} IS NOT NULL AND NOT isnan(CAST({col} AS DOUBLE))").fetchall()]
+        assert r.n == len(vals)
+        for p, q in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            assert _rank_ok(vals, q, p, 0.01 * len(vals)), (tbl, col, p)
+
+
+def test_approximate_medians_rank_within_a_thousandth(spark, odd):
+    import duckdb
+
+    con = duckdb.connect()
+    for r in jobs.approx_column_medians(spark, odd).collect():
+        vals = [x[0] for x in con.execute(
+            f"SELECT CAST({r.col} AS DOUBLE) FROM (SELECT DISTINCT * FROM read_parquet('{odd}/flights.parquet')) "
+            f"WHERE {r.col} IS NOT NULL AND NOT isnan(CAST({r.col} AS DOUBLE))").fetchall()]
+        assert _rank_ok(vals, r.median, 0.5, 0.001 * len(vals)), r.col
