@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from delaycast.functions import clip, daypart_order, weekday_from_monday
 from delaycast.operators.enrich import join_daily_dimension
-from delaycast.operators.quantiles import exact_quantiles
+from delaycast.operators.quantiles import exact_quantiles, quantiles_from_counts
 from delaycast.operators.sequence import (
     add_group_count,
     add_group_position,
@@ -94,6 +94,35 @@ def column_medians_row(df: DataFrame, cols: list[str]) -> DataFrame:
         *[F.col(f"`{c}`").alias(f"_median_{c}") for c in cols])
 
 
+def weather_medians_row(flights: DataFrame, weather: DataFrame, roles: dict[str, str],
+                        columns: list[str]) -> DataFrame:
+    """One row with the exact median of each weather column over flights, per role.
+
+    A flight's weather value is its airport-day's value, so the median over
+    flights is a median over airport-days weighted by their flight counts.
+    The flights are reduced to one count per (airport, day) with a partial
+    aggregation - never more rows than the weather table has keys, plus the
+    unmatched ones - and the rest works on that small table. Columns are
+    named ``_median_<column><suffix>``; a column with no value gives NULL.
+    """
+    parts = []
+    for airport_col, suffix in roles.items():
+        counts = flights.groupBy(airport_col, DAY).agg(F.count(F.lit(1)).alias("_flights"))
+        dim = weather.select(F.col("airport_id").alias("_a"), F.col("FlightDate").alias("_d"),
+                             *[F.col(c).cast("double").alias(c + suffix) for c in columns])
+        joined = counts.join(dim, (F.col(airport_col) == F.col("_a")) & (F.col(DAY) == F.col("_d")))
+        names = [c + suffix for c in columns]
+        parts.append(joined.select("_flights", *names).unpivot(["_flights"], names, "col", "value")
+                     .filter(F.col("value").isNotNull()))
+    hist = parts[0]
+    for extra in parts[1:]:
+        hist = hist.unionByName(extra)
+    med = quantiles_from_counts(hist, ["col"], "value", "_flights", [0.5])
+    wanted = [c + suffix for suffix in roles.values() for c in columns]
+    return med.groupBy().pivot("col", wanted).agg(F.first("q")).select(
+        *[F.col(f"`{c}`").alias(f"_median_{c}") for c in wanted])
+
+
 def fill_with_medians(df: DataFrame, cols: list[str], medians: DataFrame | None = None) -> DataFrame:
     """Fill NULLs of ``cols`` with each column's median over all rows of ``df``.
 
@@ -118,10 +147,9 @@ def hub_day_features(flights: DataFrame, weather: DataFrame, airports: list[str]
     """
     airports = airports or HUB_AIRPORTS
     arrival = {"Arr_Airport": ""}
-    # Medians come from the de-duplicated flights and their weather only, so
-    # this branch shares the de-duplication shuffle and skips the sequence work.
-    medians = column_medians_row(join_weather_roles(flights, weather, arrival, ["tmin", "tmax"]),
-                                 ["tmin", "tmax"])
+    # Medians over all flights come from flight counts per airport-day, so
+    # this branch skips the sequence work and keeps no per-flight rows.
+    medians = weather_medians_row(flights, weather, arrival, ["tmin", "tmax"])
     df = with_previous_delay(flights)
     df = join_weather_roles(df, weather, arrival, ["tmin", "tmax"])
     df = fill_with_medians(df, ["tmin", "tmax"], medians)
@@ -222,8 +250,11 @@ def impute_joined(flights: DataFrame, weather: DataFrame) -> DataFrame:
 
     Medians are over all joined flights, so weather counts once per flight.
     """
-    joined = weather_both_roles(clip_target(flights), weather)
-    return fill_with_medians(joined, IMPUTED_COLUMNS)
+    flights = clip_target(flights)
+    joined = weather_both_roles(flights, weather)
+    medians = weather_medians_row(flights, weather, {"Arr_Airport": "", "Dep_Airport": "_dep"},
+                                  MEASUREMENTS).crossJoin(column_medians_row(flights, ["Arr_Delay"]))
+    return fill_with_medians(joined, IMPUTED_COLUMNS, medians)
 
 
 def daypart_delay_baseline(flights: DataFrame) -> DataFrame:
