@@ -3,8 +3,8 @@
 WITH f AS (
     SELECT DISTINCT flight_id, CAST(FlightDate AS DATE) AS FlightDate, Tail_Number, DepTime_label,
            Dep_Airport, Arr_Airport,
-           CASE WHEN isnan(Arr_Delay) THEN NULL ELSE Arr_Delay END AS Arr_Delay,
-           CASE WHEN isnan(Dep_Delay) THEN NULL ELSE Dep_Delay END AS Dep_Delay
+           CASE WHEN isnan(Arr_Delay) THEN NULL ELSE Arr_Delay + 0.0 END AS Arr_Delay,
+           CASE WHEN isnan(Dep_Delay) THEN NULL ELSE Dep_Delay + 0.0 END AS Dep_Delay
     FROM flights
 ), s AS (
     SELECT *, CASE DepTime_label WHEN 'Night' THEN 0 WHEN 'Morning' THEN 1
@@ -18,8 +18,8 @@ WITH f AS (
     FROM s
 ), w AS (
     SELECT DISTINCT time, airport_id, CAST(time AS DATE) AS wday,
-           CASE WHEN isnan(tmin) THEN NULL ELSE tmin END AS tmin,
-           CASE WHEN isnan(tmax) THEN NULL ELSE tmax END AS tmax
+           CASE WHEN isnan(tmin) THEN NULL ELSE tmin + 0.0 END AS tmin,
+           CASE WHEN isnan(tmax) THEN NULL ELSE tmax + 0.0 END AS tmax
     FROM weather
 ), j AS (
     SELECT p.*, w.tmin, w.tmax FROM p LEFT JOIN w ON p.Arr_Airport = w.airport_id AND p.FlightDate = w.wday

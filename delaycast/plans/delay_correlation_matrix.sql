@@ -1,4 +1,4 @@
-WITH d AS (SELECT CASE WHEN isnan(CAST(Dep_Delay AS DOUBLE)) THEN NULL ELSE CAST(Dep_Delay AS DOUBLE) END AS Dep_Delay, CASE WHEN isnan(CAST(Arr_Delay AS DOUBLE)) THEN NULL ELSE CAST(Arr_Delay AS DOUBLE) END AS Arr_Delay, CASE WHEN isnan(CAST(Flight_Duration AS DOUBLE)) THEN NULL ELSE CAST(Flight_Duration AS DOUBLE) END AS Flight_Duration, CASE WHEN isnan(CAST(Delay_Carrier AS DOUBLE)) THEN NULL ELSE CAST(Delay_Carrier AS DOUBLE) END AS Delay_Carrier, CASE WHEN isnan(CAST(Delay_Weather AS DOUBLE)) THEN NULL ELSE CAST(Delay_Weather AS DOUBLE) END AS Delay_Weather, CASE WHEN isnan(CAST(Delay_NAS AS DOUBLE)) THEN NULL ELSE CAST(Delay_NAS AS DOUBLE) END AS Delay_NAS, CASE WHEN isnan(CAST(Delay_Security AS DOUBLE)) THEN NULL ELSE CAST(Delay_Security AS DOUBLE) END AS Delay_Security, CASE WHEN isnan(CAST(Delay_LastAircraft AS DOUBLE)) THEN NULL ELSE CAST(Delay_LastAircraft AS DOUBLE) END AS Delay_LastAircraft, CASE WHEN isnan(CAST(Aircraft_age AS DOUBLE)) THEN NULL ELSE CAST(Aircraft_age AS DOUBLE) END AS Aircraft_age, CASE WHEN isnan(CAST(Day_Of_Week AS DOUBLE)) THEN NULL ELSE CAST(Day_Of_Week AS DOUBLE) END AS Day_Of_Week FROM (SELECT DISTINCT * FROM flights))
+WITH d AS (SELECT CASE WHEN isnan(CAST(Dep_Delay AS DOUBLE)) THEN NULL ELSE CAST(Dep_Delay AS DOUBLE) + 0.0 END AS Dep_Delay, CASE WHEN isnan(CAST(Arr_Delay AS DOUBLE)) THEN NULL ELSE CAST(Arr_Delay AS DOUBLE) + 0.0 END AS Arr_Delay, CASE WHEN isnan(CAST(Flight_Duration AS DOUBLE)) THEN NULL ELSE CAST(Flight_Duration AS DOUBLE) + 0.0 END AS Flight_Duration, CASE WHEN isnan(CAST(Delay_Carrier AS DOUBLE)) THEN NULL ELSE CAST(Delay_Carrier AS DOUBLE) + 0.0 END AS Delay_Carrier, CASE WHEN isnan(CAST(Delay_Weather AS DOUBLE)) THEN NULL ELSE CAST(Delay_Weather AS DOUBLE) + 0.0 END AS Delay_Weather, CASE WHEN isnan(CAST(Delay_NAS AS DOUBLE)) THEN NULL ELSE CAST(Delay_NAS AS DOUBLE) + 0.0 END AS Delay_NAS, CASE WHEN isnan(CAST(Delay_Security AS DOUBLE)) THEN NULL ELSE CAST(Delay_Security AS DOUBLE) + 0.0 END AS Delay_Security, CASE WHEN isnan(CAST(Delay_LastAircraft AS DOUBLE)) THEN NULL ELSE CAST(Delay_LastAircraft AS DOUBLE) + 0.0 END AS Delay_LastAircraft, CASE WHEN isnan(CAST(Aircraft_age AS DOUBLE)) THEN NULL ELSE CAST(Aircraft_age AS DOUBLE) + 0.0 END AS Aircraft_age, CASE WHEN isnan(CAST(Day_Of_Week AS DOUBLE)) THEN NULL ELSE CAST(Day_Of_Week AS DOUBLE) + 0.0 END AS Day_Of_Week FROM (SELECT DISTINCT * FROM flights))
 SELECT 'Dep_Delay' AS col_a, 'Dep_Delay' AS col_b, regr_count(Dep_Delay, Dep_Delay) AS n, CASE WHEN regr_count(Dep_Delay, Dep_Delay) >= 2 AND regr_sxx(Dep_Delay, Dep_Delay) > 0 AND regr_syy(Dep_Delay, Dep_Delay) > 0 THEN 1.0 END AS corr FROM d
 UNION ALL
 SELECT 'Dep_Delay' AS col_a, 'Arr_Delay' AS col_b, regr_count(Dep_Delay, Arr_Delay) AS n, CASE WHEN regr_count(Dep_Delay, Arr_Delay) >= 2 AND regr_sxx(Dep_Delay, Arr_Delay) > 0 AND regr_syy(Dep_Delay, Arr_Delay) > 0 THEN regr_sxy(Dep_Delay, Arr_Delay) / sqrt(regr_sxx(Dep_Delay, Arr_Delay) * regr_syy(Dep_Delay, Arr_Delay)) END AS corr FROM d

@@ -1,7 +1,7 @@
 WITH f AS (
     SELECT DISTINCT flight_id, CAST(FlightDate AS DATE) AS FlightDate, Tail_Number, DepTime_label,
            Dep_Airport, Arr_Airport,
-           CASE WHEN isnan(Arr_Delay) THEN NULL ELSE Arr_Delay END AS Arr_Delay
+           CASE WHEN isnan(Arr_Delay) THEN NULL ELSE Arr_Delay + 0.0 END AS Arr_Delay
     FROM flights
     WHERE CAST(('0x' || substr(md5('42:sample:' || CAST(flight_id AS VARCHAR)), 1, 15)) AS UBIGINT)
           / 1152921504606846976.0 < 0.4

@@ -23,7 +23,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        # -0.0 and 0.0 are the same value; engines differ in which they keep.
+        return round(v, 6) + 0.0
     if hasattr(v, "isoformat"):
         return str(v)[:10] if not hasattr(v, "hour") or str(v).endswith("00:00:00") else str(v)
     try:
@@ -36,7 +37,7 @@ def _norm(v):
     if isinstance(v, (int,)) or type(v).__name__.startswith("int"):
         return round(float(v), 6)
     if type(v).__name__.startswith("float"):
-        return round(float(v), 6)
+        return round(float(v), 6) + 0.0
     if isinstance(v, bool) or type(v).__name__ == "bool_":
         return bool(v)
     return v

@@ -9,7 +9,8 @@ from delaycast.sources.weather import clean_weather, read_raw_weather
 from tests.compare import assert_matches_sql
 
 
-@pytest.mark.parametrize("name", ["flight_validation_report", "weather_key_conflicts"])
+@pytest.mark.parametrize("name", ["flight_validation_report", "weather_key_conflicts", "ingest_flights",
+                                  "ingest_weather"])
 def test_quality_job_matches_sql(spark, odd, name):
     assert_matches_sql(getattr(jobs, name)(spark, odd), odd, name)
 
