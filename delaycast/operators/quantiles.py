@@ -23,20 +23,52 @@ from pyspark.sql import functions as F
 ACCURACY = 10_000
 
 
-def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
+GRID = 1000
+
+
+def _narrowed(values: DataFrame, keys: list[str], value: str, bounds: DataFrame, accuracy: int) -> DataFrame:
+    """Second round for large groups: tighter (_lo, _hi) from a quantile grid of the first band.
+
+    The band's values are summarised by approximate quantiles at GRID + 1
+    evenly spaced probabilities; the grid points just outside the target
+    ranks (counted from the band's start) become the new bounds, so the band
+    shrinks by about GRID times.
+    """
+    eps = 1.0 / accuracy
+    joined = values.join(F.broadcast(bounds), [*keys], "inner")
+    grid = [i / GRID for i in range(GRID + 1)]
+    band = joined.filter((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
+    summary = joined.groupBy(*keys, "p").agg(
+        F.sum(F.when(F.col(value) < F.col("_lo"), 1).otherwise(0)).cast("long").alias("_below"))
+    sketch = band.groupBy(*keys, "p").agg(F.count(F.lit(1)).alias("_m"),
+                                          F.percentile_approx(value, grid, accuracy).alias("_g"))
+    b = bounds.join(summary, [*keys, "p"]).join(sketch, [*keys, "p"])
+    lo_rank = (F.col("_k0") - F.col("_below")).cast("double") / F.col("_m")
+    hi_rank = (F.col("_k1") - F.col("_below") + 1).cast("double") / F.col("_m")
+    i_lo = F.greatest(F.floor((lo_rank - F.lit(2 * eps)) * F.lit(GRID)), F.lit(0)).cast("int")
+    i_hi = F.least(F.ceil((hi_rank + F.lit(2 * eps)) * F.lit(GRID)), F.lit(GRID)).cast("int")
+    return b.select(*keys, "p", "_n", "_r", "_k0", "_k1",
+                    F.element_at("_g", i_lo + 1).alias("_lo"), F.element_at("_g", i_hi + 1).alias("_hi"))
+
+
+def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[float],
+                    accuracy: int | None = None) -> DataFrame:
     """(keys..., p, n, q): the exact interpolated quantile q of ``value`` per group and p.
 
     ``values`` holds only non-NULL values. Groups with no value are absent.
+    Groups of more than ``accuracy ** 2`` values get a second narrowing
+    round before the final ranking.
     """
-    eps = 1.0 / ACCURACY
+    accuracy = accuracy or ACCURACY
+    eps = 1.0 / accuracy
     margin = 3 * eps
     probe = []
     for p in probs:
         probe += [max(0.0, p - margin), min(1.0, p + margin)]
     agg = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min(value).alias("_min"), F.max(value).alias("_max"),
-        F.percentile_approx(value, probe, ACCURACY).alias("_a"))
-    small = F.col("_n") < F.lit(2 * ACCURACY)
+        F.percentile_approx(value, probe, accuracy).alias("_a"))
+    small = F.col("_n") < F.lit(2 * accuracy)
     rows = []
     for i, p in enumerate(probs):
         lo = F.when(small, F.col("_min")).otherwise(F.col("_a")[2 * i])
@@ -47,6 +79,13 @@ def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[
         "_r", (F.col("_n") - 1).cast("double") * F.col("p"))
     bounds = bounds.withColumns({"_k0": F.floor("_r").cast("long")}).withColumn(
         "_k1", F.least(F.col("_k0") + 1, F.col("_n") - 1))
+    # A few rows per column: cached, so the check below and the joins read it once.
+    bounds = bounds.persist()
+    large = bounds.filter(F.col("_n") > F.lit(accuracy * accuracy))
+    if not large.isEmpty():
+        # Only groups with more than accuracy**2 values (10^8 by default) take this path.
+        keep = bounds.filter(F.col("_n") <= F.lit(accuracy * accuracy))
+        bounds = keep.unionByName(_narrowed(values, keys, value, large, accuracy))
     # One aggregation: values below the band collapse into a single NULL-valued
     # row per group, values in the band into (value, count); values above are dropped.
     joined = values.join(F.broadcast(bounds), keys, "inner").filter(F.col(value) <= F.col("_hi"))
