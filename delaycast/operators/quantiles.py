@@ -52,12 +52,13 @@ def _narrowed(values: DataFrame, keys: list[str], value: str, bounds: DataFrame,
 
 
 def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[float],
-                    accuracy: int | None = None) -> DataFrame:
+                    accuracy: int | None = None, narrow_large: bool = False) -> DataFrame:
     """(keys..., p, n, q): the exact interpolated quantile q of ``value`` per group and p.
 
     ``values`` holds only non-NULL values. Groups with no value are absent.
-    Groups of more than ``accuracy ** 2`` values get a second narrowing
-    round before the final ranking.
+    With ``narrow_large``, groups of more than ``accuracy ** 2`` values get a
+    second narrowing round before the final ranking; use it where a column
+    may hold that many distinct values (ids), since ties already collapse.
     """
     accuracy = accuracy or ACCURACY
     eps = 1.0 / accuracy
@@ -79,11 +80,10 @@ def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[
         "_r", (F.col("_n") - 1).cast("double") * F.col("p"))
     bounds = bounds.withColumns({"_k0": F.floor("_r").cast("long")}).withColumn(
         "_k1", F.least(F.col("_k0") + 1, F.col("_n") - 1))
-    # A few rows per column: cached, so the check below and the joins read it once.
-    bounds = bounds.persist()
-    large = bounds.filter(F.col("_n") > F.lit(accuracy * accuracy))
-    if not large.isEmpty():
-        # Only groups with more than accuracy**2 values (10^8 by default) take this path.
+    # Groups of more than accuracy**2 values (10^8 by default) are narrowed once
+    # more; when there is none, that branch joins an empty table and does no work.
+    if narrow_large:
+        large = bounds.filter(F.col("_n") > F.lit(accuracy * accuracy))
         keep = bounds.filter(F.col("_n") <= F.lit(accuracy * accuracy))
         bounds = keep.unionByName(_narrowed(values, keys, value, large, accuracy))
     # One aggregation: values below the band collapse into a single NULL-valued

@@ -49,7 +49,8 @@ def profile(df: DataFrame, cols: list[str] | None = None, approximate: bool = Fa
         stats = values.groupBy("col").agg(
             *moments, F.percentile_approx("value", QUARTILES, APPROX_ACCURACY).alias("_q"))
     else:
-        quart = exact_quantiles(values, ["col"], "value", QUARTILES) \
+        # Profiled columns may be ids with a distinct value per row: narrow twice.
+        quart = exact_quantiles(values, ["col"], "value", QUARTILES, narrow_large=True) \
             .groupBy("col").agg(F.sort_array(F.collect_list(F.struct("p", "q"))).alias("_pq")) \
             .select("col", F.transform("_pq", lambda s: s["q"]).alias("_q"))
         # One row per column on each side: the join is between small tables.

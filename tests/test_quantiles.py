@@ -30,7 +30,8 @@ def test_second_narrowing_round_is_exact(spark, distinct):
     df = spark.createDataFrame([("a", float(v)) for v in vals] + [("b", float(v)) for v in vals[:900]],
                                "col string, value double")
     probs = [0.0, 0.1, 0.5, 0.75, 1.0]
-    got = {(r.col, r.p): r.q for r in exact_quantiles(df, ["col"], "value", probs, accuracy=40).collect()}
+    got = {(r.col, r.p): r.q for r in exact_quantiles(df, ["col"], "value", probs, accuracy=40,
+                                                       narrow_large=True).collect()}
     for p in probs:
         assert got[("a", p)] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
         assert got[("b", p)] == pytest.approx(float(np.quantile(vals[:900], p)), abs=1e-9)
