@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,12 +48,12 @@ def flight_stream(spark: SparkSession, feed_dir: str, file_glob: str | None = No
     return reader.parquet(feed_dir)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before anything has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
@@ -92,8 +93,9 @@ def weather_enrich_handler(spark: SparkSession, weather: DataFrame, out: str):
         if not days:
             rows.unpersist()
             return
-        if _exists(spark, out):
-            written = spark.read.parquet(out).filter(F.col("FlightDate").isin(days)).select("flight_id")
+        written = _read_if_written(spark, out)
+        if written is not None:
+            written = written.filter(F.col("FlightDate").isin(days)).select("flight_id")
             rows = rows.join(written, "flight_id", "left_anti")
         enriched = feat.weather_both_roles(rows, weather)
         _append(enriched, out, "FlightDate")
