@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.llm import bpe, decontamination, main_text, pseudonyms, toxicity, url_filter, warc
+from delaycast.llm import bpe, decontamination, main_text, pseudonyms, shingle_join, toxicity, url_filter, warc
 from delaycast.session import checkpoint_root, scratch_path
 
 #: Key of the pseudonyms; a deployment sets its own secret in DELAYCAST_PSEUDONYM_KEY.
@@ -73,3 +73,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced by format-preserving pseudonyms."""
     return pseudonyms.pseudonymise(_table(spark, data_dir, "documents"), PSEUDONYM_KEY)
+
+
+def similar_document_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents whose sets of three-word shingles are at least nine tenths alike."""
+    return shingle_join.similar_components(_table(spark, data_dir, "documents"), size=3, percent=90)
