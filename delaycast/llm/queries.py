@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.llm import bpe, decontamination, main_text, pseudonyms, shingle_join, toxicity, url_filter, warc
+from delaycast.llm import bpe, decontamination, main_text, neighbours, pseudonyms, repeated_passages, shingle_join, toxicity, url_filter, warc
 from delaycast.session import checkpoint_root, scratch_path
 
 #: Key of the pseudonyms; a deployment sets its own secret in DELAYCAST_PSEUDONYM_KEY.
@@ -78,3 +78,15 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents whose sets of three-word shingles are at least nine tenths alike."""
     return shingle_join.similar_components(_table(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest other vectors of every twentieth embedding."""
+    return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere too."""
+    out = repeated_passages.remove_repeated(_table(spark, data_dir, "documents"), width=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return out.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

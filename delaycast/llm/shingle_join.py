@@ -135,6 +135,15 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
         most = F.least(n - place, other_n - other_place) + F.least(place, other_place)
         return (100 * F.least(n, other_n) >= percent * F.greatest(n, other_n)) & ((100 + percent) * most >= percent * (n + other_n))
 
+    def shared_enough(pairs: DataFrame) -> DataFrame:
+        """Pairs whose number of common lists leaves room for a link.
+
+        Beyond the n-grams that a set is indexed under, it can share at most the others.
+        """
+        beyond = F.ceil(percent * F.greatest("na", "nb") / 100) - 1
+        return (pairs.groupBy("a", "b", "na", "nb").agg(F.count("*").alias("lists"))
+                .filter((100 + percent) * (F.col("lists") + beyond) >= percent * (F.col("na") + F.col("nb"))).drop("lists"))
+
     linked = 100 * F.col("common") >= percent * (F.col("na") + F.col("nb") - F.col("common"))
 
     # The central set of a list has the n-gram earliest: little of its own precedes what it shares.
@@ -142,8 +151,9 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
         "token", F.col("c.id").alias("b"), F.col("c.n").alias("nb"), F.col("c.place").alias("other"))
     listed = index.join(centres, "token")
     stars = listed.filter((F.col("id") != F.col("b")) & possible(F.col("n"), F.col("place"), F.col("nb"), F.col("other"))) \
-        .select(F.col("id").alias("a"), "b", F.col("n").alias("na"), "nb").distinct()
-    compared = _compared(stars, docs, size, f"{folder}/stars")
+        .select(F.col("id").alias("a"), "b", F.col("n").alias("na"), "nb")
+    # A linked pair that shares too few lists under this centre is found with the remaining pairs.
+    compared = _compared(shared_enough(stars), docs, size, f"{folder}/stars")
     first_links = compared.filter(linked).select("a", "b")
     groups = components(first_links)
 
@@ -163,9 +173,9 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
         & possible(F.col("n_"), F.col("place_"), F.col("n"), F.col("place"))
         & F.coalesce(F.abs(F.col("far_") - F.col("far")) <= slack, F.lit(True))
         # A pair with a central set was compared already.
-        & F.coalesce((F.col("far_") > 0) & (F.col("far") > 0), F.lit(True)))
-    rest = rest.select(F.col("id_").alias("a"), F.col("id").alias("b"), F.col("n_").alias("na"), F.col("n").alias("nb")).distinct()
-    more = _compared(rest, docs, size, f"{folder}/rest").filter(linked).select("a", "b")
+        & F.coalesce(F.col("far_") * F.col("far") > 0, F.lit(True)))
+    rest = rest.select(F.col("id_").alias("a"), F.col("id").alias("b"), F.col("n_").alias("na"), F.col("n").alias("nb"))
+    more = _compared(shared_enough(rest), docs, size, f"{folder}/rest").filter(linked).select("a", "b")
     groups = components(first_links.union(more))
 
     classes = classes.join(groups, F.col("own") == groups["id"], "left").select(*same, F.coalesce("component", "own").alias("component_id"))
