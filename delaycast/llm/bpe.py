@@ -29,9 +29,9 @@ PRE_TOKEN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L
              r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 SPACE_IN_SPACE = re.compile(r"\s \s")
 #: Encoded chunks kept per task before the table starts anew.
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 300_000
 #: Text encoded together: more text means fewer sweeps over the ranks.
-ENCODE_SLICE_BYTES = 24 << 20
+ENCODE_SLICE_BYTES = 4 << 20
 
 
 def byte_symbols() -> dict[str, int]:
@@ -84,7 +84,7 @@ class Vocabulary:
         inside = np.ones(ends[-1], bool)
         inside[ends - 1] = False
         sym[:-1][inside] = self.symbol[np.frombuffer(b"".join(raw), np.uint8)]
-        after, before = np.arange(1, len(sym) + 1), np.arange(-1, len(sym) - 1)
+        after, before = np.arange(1, len(sym) + 1, dtype=np.int32), np.arange(-1, len(sym) - 1, dtype=np.int32)
         where: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
 
@@ -101,7 +101,7 @@ class Vocabulary:
                     heapq.heappush(active, rank)
                 where[rank].append(places[a:b])
 
-        note(np.arange(len(sym) - 1), self.ranks(sym[:-1], sym[1:]))
+        note(np.arange(len(sym) - 1, dtype=np.int32), self.ranks(sym[:-1], sym[1:]))
         while active:
             rank = heapq.heappop(active)
             left, right, merged = self.merges[rank]
@@ -218,9 +218,20 @@ def decode(tokens: DataFrame, vocabulary_file: str, id_col: str = "doc_id", ids_
     return source.mapInArrow(run, f"id {kind}, token_ids binary, text string").withColumnRenamed("id", id_col).withColumnRenamed("token_ids", ids_col)
 
 
-def token_digests(tokens: DataFrame, vocabulary_file: str, id_col: str = "doc_id") -> DataFrame:
-    """Per document: token count and SHA-256 digests of the ids and of the text they decode to."""
-    return decode(tokens, vocabulary_file, id_col).select(
-        id_col, (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
-    )
+def round_trip(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encodes every text as :func:`encode` does and decodes the ids again in the same task.
+
+    Returns the id, ``token_ids`` and the decoded ``text``.
+    """
+    shared = _vocabulary(docs, vocabulary_file)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = Vocabulary(shared.value)
+        for part in slices(batches, "text", ENCODE_SLICE_BYTES):
+            ids = vocabulary.encode([t or "" for t in part.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.binary()), pa.array(map(vocabulary.decode, ids), pa.string())],
+                                             ["id", "token_ids", "text"])
+
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = source.schema["id"].dataType.simpleString()
+    return source.mapInArrow(run, f"id {kind}, token_ids binary, text string").withColumnRenamed("id", id_col)

@@ -50,9 +50,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text decoded from them."""
-    vocabulary = vocabulary_file()
-    tokens = bpe.encode(_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.token_digests(tokens, vocabulary)
+    return bpe.round_trip(_table(spark, data_dir, "documents"), vocabulary_file()).select(
+        "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

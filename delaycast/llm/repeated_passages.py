@@ -21,10 +21,10 @@ from delaycast.llm.batches import slices
 from delaycast.llm.shingles import CODES, Powers, mixed, text_bytes
 from delaycast.session import scratch_path
 
-#: Bits of the filter that marks repeated anchors. When a corpus fills it, more windows are gathered, with equal results.
+#: Bits of the filters that mark repeated anchors and later copies. A corpus that fills them costs more work, with equal results.
 FILTER_BITS = 1 << 25
 #: Text sorted together, and anchors so frequent that their windows are counted one by one instead.
-SORTED_BYTES = 6 << 20
+SORTED_BYTES = 2 << 20
 FREQUENT = 50_000
 
 
@@ -91,39 +91,50 @@ def repeated_starts(data: np.ndarray, width: int, powers: Powers, valid: np.ndar
             bucket[~valid] = 0
 
 
-def _anchors(docs: DataFrame, width: int) -> DataFrame:
+def _bitmap(slots: DataFrame) -> np.ndarray:
+    """Bitmap of the column ``slot``: ``FILTER_BITS`` at most, whatever the corpus."""
+    words = (slots.groupBy(F.floor(F.col("slot") / 32).alias("word"))
+             .agg(F.bit_or(F.pow(F.lit(2), F.col("slot") % 32).cast("long")).alias("bits")).toPandas())
+    out = np.zeros(FILTER_BITS // 32, np.uint32)
+    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
+    return out
+
+
+def _marked(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bits[slots >> 5] >> (slots & 31).astype(np.uint32) & np.uint32(1)).astype(bool)
+
+
+def _searched(batches: Iterator[pa.RecordBatch], copies: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Slices without texts that are later copies of others."""
+    for part in slices(batches, "text"):
+        part = part.filter(pa.array(~_marked(copies, part.column("slot").to_numpy())))
+        if part.num_rows:
+            yield part
+
+
+def _anchors(docs: DataFrame, width: int, copies: np.ndarray) -> DataFrame:
     """Every anchor with the number of runs that have it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
-        for part in slices(batches, "text"):
+        for part in _searched(batches, copies):
             _, _, anchor, _ = anchored_runs(*text_bytes(part.column("text")), width, powers)
             yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64), pa.int64())], ["anchor"])
 
-    return docs.select("text").mapInArrow(run, "anchor long").groupBy("anchor").agg(F.count("*").alias("runs"))
-
-
-def _filter(anchors: DataFrame) -> np.ndarray:
-    """Bitmap of repeated anchors: ``FILTER_BITS`` at most, whatever the corpus."""
-    slot = F.pmod("anchor", F.lit(FILTER_BITS))
-    words = (anchors.filter("runs > 1").groupBy(F.floor(slot / 32).alias("word"))
-             .agg(F.bit_or(F.pow(F.lit(2), slot % 32).cast("long")).alias("bits")).toPandas())
-    out = np.zeros(FILTER_BITS // 32, "<u4")
-    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype("<u4")
-    return out
+    return docs.select("slot", "text").mapInArrow(run, "anchor long").groupBy("anchor").agg(F.count("*").alias("runs"))
 
 
-def _runs(docs: DataFrame, width: int, bits: np.ndarray) -> DataFrame:
+def _runs(docs: DataFrame, width: int, copies: np.ndarray, repeated: np.ndarray) -> DataFrame:
     """Runs of windows with a repeated anchor, with their bytes.
 
     Runs that a task meets twice are repeated for certain: their spans come without
     bytes, and one copy stands for them all among the gathered runs.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, marked = Powers(), np.unpackbits(bits.view(np.uint8), bitorder="little").view(bool)
-        for part in slices(batches, "text"):
+        powers = Powers()
+        for part in _searched(batches, copies):
             data, offsets = text_bytes(part.column("text"))
             first, last, anchor, covered = anchored_runs(data, offsets, width, powers)
-            keep = marked[(anchor % np.uint64(FILTER_BITS)).astype(np.int64)]
+            keep = _marked(repeated, (anchor % np.uint64(FILTER_BITS)).astype(np.int64))
             first, last, anchor, covered = first[keep], last[keep], anchor[keep], covered[keep]
             _, one, group, size = np.unique(covered, return_index=True, return_inverse=True, return_counts=True)
             text = np.searchsorted(offsets, first, "right") - 1
@@ -138,15 +149,15 @@ def _runs(docs: DataFrame, width: int, bits: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 part.column("id").take(pa.array(own)), part.column("key").take(pa.array(own)),
                 pa.array(a - offsets[own], pa.int64()), pa.array(b - offsets[own], pa.int64()),
-                pa.array(np.concatenate([np.zeros(len(joined), np.int64), anchor[one].view(np.int64)]), pa.int64()),
+                pa.array(np.concatenate([a[:len(joined)], anchor[one].view(np.int64)]), pa.int64()),
                 pa.array([w and raw[x:y] for w, x, y in zip(wide, a.tolist(), b.tolist())], pa.binary()),
             ], ["id", "key", "start", "end", "anchor", "bytes"])
 
-    return docs.select("id", "key", "text").mapInArrow(run, "id long, key long, start long, end long, anchor long, bytes binary")
+    return docs.select("id", "key", "slot", "text").mapInArrow(run, "id long, key long, start long, end long, anchor long, bytes binary")
 
 
 def _refined(runs: DataFrame, width: int) -> DataFrame:
-    """Spans of repeated windows among runs gathered by anchor."""
+    """Spans of repeated windows among runs gathered by anchor; certain spans pass."""
     def found(rows: list[tuple], powers: Powers) -> pa.RecordBatch:
         data = np.frombuffer(b"".join(r[4] for r in rows), np.uint8)
         lengths = np.array([len(r[4]) for r in rows])
@@ -169,6 +180,9 @@ def _refined(runs: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, rows, held, last = Powers(), [], 0, None
         for part in slices(batches, "bytes"):
+            certain = part.filter(part.column("bytes").is_null())
+            yield certain.select(["id", "key", "start", "end"])
+            part = part.filter(part.column("bytes").is_valid())
             columns = [part.column(c).to_pylist() for c in ("id", "key", "start", "anchor", "bytes")]
             for row in zip(*columns):
                 if held > SORTED_BYTES and row[3] != last:
@@ -204,24 +218,25 @@ def remove_repeated(docs: DataFrame, width: int = 200, id_col: str = "doc_id", t
     spark = docs.sparkSession
     folder = scratch_path(spark, "repeated")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
-    digests = docs.filter(F.octet_length("text") >= width).select("id", F.sha2("text", 256).alias("digest"), "key")
-    copies = digests.groupBy("digest").agg(F.min("id").alias("one"), F.count("*").alias("n")).filter("n > 1")
-    digests.join(copies, "digest").select("id", "key", (F.col("id") == F.col("one")).alias("first")).distinct().write.parquet(f"{folder}/copies")
-    copies = spark.read.parquet(f"{folder}/copies")
-
-    # Of equal texts one is searched for what it shares with others.
-    single = docs.join(copies.filter("not coalesce(first, false)").select("id", "key"), ["id", "key"], "left_anti")
-    _anchors(single, width).filter("runs > 1").write.parquet(f"{folder}/anchors")
+    docs = docs.withColumn("slot", F.pmod(F.xxhash64("id", "key"), F.lit(FILTER_BITS)))
+    digests = docs.select("id", "key", "slot", F.when(F.octet_length("text") >= width, F.sha2("text", 256)).alias("digest"))
+    groups = digests.groupBy("digest").agg(F.min("id").alias("one"), F.count("*").alias("n")).filter("digest is not null and n > 1")
+    digests.join(groups, "digest", "left").select("id", "key", "slot", F.col("n").isNotNull().alias("copy"), F.coalesce(F.col("id") != F.col("one"), F.lit(False)).alias("later")) \
+        .write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+    # Of equal texts one is searched for what it shares with others. A slot that other texts share is not marked:
+    # searching a copy once more changes no result.
+    copies = _bitmap(texts.groupBy("slot").agg(F.min("later").alias("later")).filter("later"))
+
+    _anchors(docs, width, copies).filter("runs > 1").write.parquet(f"{folder}/anchors")
     anchors = spark.read.parquet(f"{folder}/anchors")
+    runs = _runs(docs, width, copies, _bitmap(anchors.select(F.pmod("anchor", F.lit(FILTER_BITS)).alias("slot"))))
     often = anchors.filter(F.col("runs") > frequent).select("anchor")
-    _runs(single, width, _filter(anchors)).write.parquet(f"{folder}/runs")
-    runs = spark.read.parquet(f"{folder}/runs")
-    gathered = runs.filter("bytes is not null")
-    spans = runs.filter("bytes is null").select("id", "key", "start", "end")
     if often.isEmpty():
-        spans = spans.union(_refined(gathered, width))
+        spans = _refined(runs, width)
     else:
-        spans = spans.union(_refined(gathered.join(often, "anchor", "left_anti").select(gathered.columns), width)).union(_counted(gathered.join(often, "anchor"), width))
+        windows = runs.filter("bytes is not null").join(often, "anchor")
+        spans = _refined(runs.join(often, "anchor", "left_anti").select(runs.columns), width).union(_counted(windows, width))
     spans = spans.groupBy("id", "key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,6 +258,6 @@ def remove_repeated(docs: DataFrame, width: int = 200, id_col: str = "doc_id", t
                 part.column("id"), part.column("n_bytes"), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                 pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"])
 
-    return (docs.join(spans, ["id", "key"], "left").join(copies.select("id", "key", F.lit(True).alias("copy")), ["id", "key"], "left")
+    return (docs.join(spans, ["id", "key"], "left").join(texts.filter("copy").select("id", "key", "copy").distinct(), ["id", "key"], "left")
             .select("id", "text", F.octet_length("text").cast("long").alias("n_bytes"), "spans", "copy")
             .mapInArrow(run, "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary").withColumnRenamed("id", id_col))
