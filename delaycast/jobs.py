@@ -506,7 +506,9 @@ def model_blend(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) ->
         scored = part if scored is None else scored.join(part.drop("Arr_Delay"), "flight_id")
     names = list(result.all_fold_models)
     errs = scored.agg(*[F.avg((F.col("Arr_Delay") - F.col(f"p_{n}")) ** 2).alias(n) for n in names]).first()
-    inv = {n: 1.0 / errs[n] if errs[n] else 0.0 for n in names}
+    # Candidates without any error share the whole weight.
+    perfect = any(not errs[n] for n in names)
+    inv = {n: float(not errs[n]) if perfect else 1.0 / errs[n] for n in names}
     total = sum(inv.values()) or 1.0
     weights = {n: inv[n] / total for n in names}
     blend = sum(F.lit(weights[n]) * F.col(f"p_{n}") for n in names)
@@ -533,8 +535,9 @@ def _drain(query) -> None:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The flight table in the data folder is the feed; it lies in landing order.
-    return inc.flight_stream(spark, data_dir, file_glob="flights.parquet")
+    # The flight table is the feed, one file or a folder of part files. A stream source
+    # takes folders or patterns, and this pattern matches just the table's own name.
+    return inc.flight_stream(spark, f"{data_dir.rstrip('/')}/flights.parque[t]")
 
 
 def streaming_weather_enrich(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -98,16 +98,17 @@ def add_sum_of_earlier(df: DataFrame, group: list[str], order: list[str], value:
 
 
 def add_group_count(df: DataFrame, group: list[str], counted: str, out: str,
-                    small_domain: bool = False) -> DataFrame:
+                    small_domain: bool = False, source: DataFrame | None = None) -> DataFrame:
     """Count of non-NULL ``counted`` per group, on every row of the group.
 
     Counted with ``groupBy`` (partial counts before the shuffle) and joined
     back, rather than a window that would move every row to its group's task.
     ``small_domain``: the group key has a small fixed domain (calendar days,
     airports), so the counts are broadcast and the rows are not reshuffled.
+    ``source``: rows to count instead of ``df``, when they are cheaper to compute.
     Groups with a NULL key get a NULL count.
     """
-    counts = df.groupBy(*group).agg(F.count(counted).alias(out))
+    counts = (source or df).groupBy(*group).agg(F.count(counted).alias(out))
     if small_domain:
         counts = F.broadcast(counts)
     return df.join(counts, group, "left")

@@ -158,7 +158,9 @@ def hub_day_features(flights: DataFrame, weather: DataFrame, airports: list[str]
     df = add_sum_of_earlier(df, [TAIL, DAY], WITHIN_DAY_ORDER, "Delay_LastAircraft",
                             "PreviousFlights_Delay", null_key=TAIL)
     # One count per calendar day: a small, fixed domain, so it is broadcast.
-    df = add_group_count(df, [DAY], "Flight_Order", "Daily_Departure_Count", small_domain=True)
+    # Flights with a known aircraft are those with an order, so the raw departures are counted.
+    departures = flights.filter(F.col("Dep_Airport").isin(airports))
+    df = add_group_count(df, [DAY], TAIL, "Daily_Departure_Count", small_domain=True, source=departures)
     df = df.withColumns({
         "DayOfWeek": weekday_from_monday(DAY),
         "Month": F.month(DAY),

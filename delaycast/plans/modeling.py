@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -267,21 +268,21 @@ def tune(spark: SparkSession, train: DataFrame, family: str, grid: list[dict], s
     staged = train.withColumn("_val", seeded_uniform(seed, "validation", KEY) < F.lit(validation_fraction))
     staged = staged.persist()
     fit_rows, val_rows = staged.filter(~F.col("_val")), staged.filter(F.col("_val"))
-    trials = []
-    for i, params in enumerate(grid, start=1):
-        if not budget.allows():
-            break
-        budget.spend()
-        trials.append((i, Candidate(family, params)))
+    trials = [(i, Candidate(family, params)) for i, params in enumerate(grid, start=1)]
+    turn = Lock()
 
     def run(trial):
         i, cand = trial
+        with turn:  # asked just before each fit, so a deadline stops those that have not begun
+            if not budget.allows():
+                return None
+            budget.spend()
         model = fit(fit_rows, cand, seed, features, prefix)
         return i, cand.describe(), mse(predict(model, val_rows))
 
     # Trials are independent fits; a few run at once, each a distributed job.
     with ThreadPoolExecutor(max_workers=4) as pool:
-        results = list(pool.map(run, trials))
+        results = [r for r in pool.map(run, trials) if r]
     if not results:
         raise RuntimeError("the budget allowed no tuning trial")
     best = min(results, key=lambda r: (r[2], r[0]))[0]
@@ -445,13 +446,13 @@ def search_on_prepared(spark: SparkSession, prepared: DataFrame, seed: int = 42,
         model = fit(fit_rows, cand, seed, filled, imputer())
         budget.spend()
         history.append(("search", family, cand.describe(), mse(predict(model, val_rows))))
-    best_family = min(history, key=lambda h: h[3])[1]
-    grid = default_grid(best_family)
-    trials = tune(spark, train, best_family, grid, seed, budget, features=filled, prefix=imputer())
-    for r in trials.collect():
-        history.append(("tune", best_family, r["settings"], r["val_mse"]))
-    chosen = trials.filter("chosen").first()
-    params = grid[chosen["trial"] - 1] if chosen else {}
+    best_family, params = min(history, key=lambda h: h[3])[1], {}
+    if budget.allows():
+        # The winner's own settings come first, so tuning never ends with a worse model.
+        grid = [{}, *default_grid(best_family)]
+        for r in tune(spark, train, best_family, grid, seed, budget, features=filled, prefix=imputer()).collect():
+            history.append(("tune", best_family, r["settings"], r["val_mse"]))
+            params = grid[r["trial"] - 1] if r["chosen"] else params
     final = fit(train, Candidate(best_family, params), seed, filled, imputer())
     preds = predict(final, test).select(KEY, LABEL, "prediction")
     report = mt.regression_metrics(preds, LABEL, "prediction").select(

@@ -56,7 +56,7 @@ def validation_report(raw_flights: DataFrame, weather_raw: DataFrame, airports:
     delay = F.col("Arr_Delay")
 
     def n(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+        return F.count_if(cond)
 
     counts = df.agg(
         F.count(F.lit(1)).alias("_records"),

@@ -41,13 +41,15 @@ def build_session(master: str | None = None, app_name: str = "delaycast",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only when the setting is absent (local runs, tests) a folder under the
-    system temporary directory is chosen and recorded in the session.
+    Only a local session without the setting gets a folder under the system's
+    temporary directory; on a cluster its executors could not share one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"delaycast-{uuid.uuid4().hex}")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

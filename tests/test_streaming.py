@@ -79,3 +79,15 @@ def test_stream_with_restart_equals_batch(spark, odd, feed_parts, case):
     q.awaitTermination()
     result = inc.assemble_day_features(spark, out) if cols is None else inc.read_maintained(spark, out, cols)
     _same(result, batch_job(spark, odd))
+
+
+@pytest.mark.parametrize("one_file", [True, False])
+def test_registered_jobs_read_files_and_folders(spark, odd, one_file):
+    """The flight table may be one file or a folder of part files."""
+    folder = tempfile.mkdtemp(prefix="delaycast-table-")
+    for name in ("flights", "weather", "airports"):
+        os.symlink(os.path.join(odd, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    if not one_file:
+        os.unlink(os.path.join(folder, "flights.parquet"))
+        spark.read.parquet(os.path.join(odd, "flights.parquet")).repartition(3).write.parquet(os.path.join(folder, "flights.parquet"))
+    _same(jobs.streaming_daily_departures(spark, folder), jobs.daily_departure_count(spark, folder))
