@@ -9,7 +9,8 @@ share one. Two relations between sets then spare most comparisons:
 * Between answers. Each list's sets are first compared with one central set only.
   A set linked to it takes over its group, and the list is not searched again for
   sets of one group. For the others the computed distances to the central set
-  bound their distance to each other, and most pairs are settled by that bound.
+  bound their distance to each other, as do short signatures of the sets, and most
+  pairs are settled by these bounds.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from delaycast.session import scratch_path
 
 #: Counters of the frequency sketch that orders n-grams. The order steers the work, never the result.
 SKETCH = 1 << 17
+#: 64-bit words of a set's parity signature.
+SIGNATURE = [f"s{i}" for i in range(4)]
 
 
 def shingle_sets(column: pa.Array, size: int, powers: Powers) -> list[np.ndarray]:
@@ -40,6 +43,13 @@ def shingle_sets(column: pa.Array, size: int, powers: Powers) -> list[np.ndarray
             for a, b in zip(at, at[1:])]
 
 
+def signature(grams: np.ndarray) -> np.ndarray:
+    """Parity of the number of n-grams at each bit; two signatures differ in no more bits than their sets in n-grams."""
+    bits = 64 * len(SIGNATURE)
+    counts = np.bincount((mixed(grams) % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits(counts % 2 == 1).view(np.int64)
+
+
 def _sketch(docs: DataFrame, size: int) -> np.ndarray:
     """How many sets hold an n-gram of each sketch slot."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +67,7 @@ def _sketch(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Per document: set size, two digests of the set, and the rarest n-grams that it is indexed under."""
+    """Per document: set size, two digests and the signature of the set, and the rarest n-grams that it is indexed under."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for part in slices(batches, "text"):
@@ -67,14 +77,16 @@ def _profiles(docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> D
                 kept = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
                 order = np.argsort(counts[(grams & np.uint64(SKETCH - 1)).astype(np.int64)], kind="stable")
                 tokens.append(grams[order[:kept]].view(np.int64))
+            signatures = np.array([signature(s) for s in sets], np.int64).reshape(len(sets), len(SIGNATURE))
             yield pa.RecordBatch.from_arrays([
                 part.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([int(mixed(s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
                 pa.array([int(np.bitwise_xor.reduce(mixed(~s)).view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
                 pa.ListArray.from_arrays(np.cumsum([0, *map(len, tokens)]).astype(np.int32), np.concatenate(tokens) if tokens else []),
-            ], ["id", "n", "sum", "xor", "tokens"])
+                *(pa.array(column) for column in signatures.T.copy()),
+            ], ["id", "n", "sum", "xor", "tokens", *SIGNATURE])
 
-    return docs.mapInArrow(run, "id long, n long, sum long, xor long, tokens array<long>")
+    return docs.mapInArrow(run, "id long, n long, sum long, xor long, tokens array<long>, " + ", ".join(f"{s} long" for s in SIGNATURE))
 
 
 def _compared(pairs: DataFrame, docs: DataFrame, size: int, folder: str) -> DataFrame:
@@ -93,14 +105,18 @@ def _compared(pairs: DataFrame, docs: DataFrame, size: int, folder: str) -> Data
 
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = [len(np.intersect1d(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), assume_unique=True))
-                 for x, y in zip(batch.column("x"), batch.column("y"))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(n, pa.int64())], ["a", "b", "na", "nb", "common"])
+            # Sizes are taken from the sets themselves, as one id may stand for several texts.
+            found = []
+            for x, y in zip(batch.column("x"), batch.column("y")):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                found.append((len(x), len(y), len(np.intersect1d(x, y, assume_unique=True))))
+            counts = np.array(found, np.int64).reshape(len(found), 3)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *map(pa.array, counts.T.copy())], ["a", "b", "na", "nb", "common"])
 
     needed.select("id", "text").mapInArrow(sets, "id long, grams binary").write.parquet(f"{folder}/sets")
     grams = spark.read.parquet(f"{folder}/sets")
     joined = (pairs.join(grams.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
-              .join(grams.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b").select("a", "b", "na", "nb", "x", "y"))
+              .join(grams.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b").select("a", "b", "x", "y"))
     joined.mapInArrow(common, "a long, b long, na long, nb long, common long").write.parquet(f"{folder}/compared")
     return spark.read.parquet(f"{folder}/compared")
 
@@ -124,25 +140,20 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
 
     # Equal sets are one set from here on, named by its smallest document.
     classes = profiles.filter("n > 0").groupBy(same).agg(F.min("id").alias("own"))
-    sets = profiles.filter("n > 0").select("id", *same, "tokens").join(classes.select(F.col("own").alias("id"), *same), ["id", *same], "left_semi").dropDuplicates(["id"])
+    sets = profiles.filter("n > 0").select("id", *same, "tokens").join(classes.select(F.col("own").alias("id"), *same), ["id", *same], "left_semi").dropDuplicates(["id", *same])
     index = sets.select("id", "n", F.posexplode("tokens").alias("place", "token"))
     shared = index.groupBy("token").count().filter("count > 1").select("token")
     index.join(shared, "token").write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
 
     def possible(n, place, other_n, other_place):
-        """Whether sizes and places in the order of rarity leave room for a link."""
-        most = F.least(n - place, other_n - other_place) + F.least(place, other_place)
-        return (100 * F.least(n, other_n) >= percent * F.greatest(n, other_n)) & ((100 + percent) * most >= percent * (n + other_n))
+        """Whether sizes and places leave room for a link, if this is the rarest n-gram that the two sets share.
 
-    def shared_enough(pairs: DataFrame) -> DataFrame:
-        """Pairs whose number of common lists leaves room for a link.
-
-        Beyond the n-grams that a set is indexed under, it can share at most the others.
+        Then nothing before it is common. Linked sets pass in the list of that n-gram
+        at least, so lists where they fail lose no link.
         """
-        beyond = F.ceil(percent * F.greatest("na", "nb") / 100) - 1
-        return (pairs.groupBy("a", "b", "na", "nb").agg(F.count("*").alias("lists"))
-                .filter((100 + percent) * (F.col("lists") + beyond) >= percent * (F.col("na") + F.col("nb"))).drop("lists"))
+        most = F.least(n - place, other_n - other_place)
+        return (100 * F.least(n, other_n) >= percent * F.greatest(n, other_n)) & ((100 + percent) * most >= percent * (n + other_n))
 
     linked = 100 * F.col("common") >= percent * (F.col("na") + F.col("nb") - F.col("common"))
 
@@ -151,9 +162,9 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
         "token", F.col("c.id").alias("b"), F.col("c.n").alias("nb"), F.col("c.place").alias("other"))
     listed = index.join(centres, "token")
     stars = listed.filter((F.col("id") != F.col("b")) & possible(F.col("n"), F.col("place"), F.col("nb"), F.col("other"))) \
-        .select(F.col("id").alias("a"), "b", F.col("n").alias("na"), "nb")
-    # A linked pair that shares too few lists under this centre is found with the remaining pairs.
-    compared = _compared(shared_enough(stars), docs, size, f"{folder}/stars")
+        .select(F.col("id").alias("a"), "b")
+    # A linked pair whose rarest common n-gram has another centre is found with the remaining pairs.
+    compared = _compared(stars.distinct(), docs, size, f"{folder}/stars")
     first_links = compared.filter(linked).select("a", "b")
     groups = components(first_links)
 
@@ -164,18 +175,22 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
                        F.when(F.col("id") == F.col("b"), 0.0).otherwise(F.col("far")).alias("far")))
     open_lists = entries.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high").select("token")
     entries.join(open_lists, "token", "left_semi").write.parquet(f"{folder}/entries")
-    entries = spark.read.parquet(f"{folder}/entries").withColumn(
+    entries = spark.read.parquet(f"{folder}/entries").join(profiles.select("id", "n", *SIGNATURE).distinct(), ["id", "n"]).withColumn(
         "block", F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) + 1e-9) if percent < 100 else F.col("n"))
-    left = entries.select("token", F.explode(F.array("block", F.col("block") + 1)).alias("block"), *[F.col(c).alias(f"{c}_") for c in ("id", "n", "place", "group", "far")])
+    # The left set of a pair is the smaller one, which leaves less room before the common n-gram.
+    left = entries.filter((100 + percent) * (F.col("n") - F.col("place")) >= 2 * percent * F.col("n")).select(
+        "token", F.explode(F.array("block", F.col("block") + 1)).alias("block"), *[F.col(c).alias(f"{c}_") for c in ("id", "n", "place", "group", "far", *SIGNATURE)])
     slack = 1 - percent / 100 + 1e-9
+    apart = sum((F.bit_count(F.col(f"{s}_").bitwiseXOR(F.col(s))) for s in SIGNATURE), F.lit(0))
     rest = left.join(entries, ["token", "block"]).filter(
         (F.struct("n_", "id_") < F.struct("n", "id")) & (F.col("group_") != F.col("group"))
         & possible(F.col("n_"), F.col("place_"), F.col("n"), F.col("place"))
+        & ((100 + percent) * apart <= (100 - percent) * (F.col("n_") + F.col("n")))
         & F.coalesce(F.abs(F.col("far_") - F.col("far")) <= slack, F.lit(True))
         # A pair with a central set was compared already.
         & F.coalesce(F.col("far_") * F.col("far") > 0, F.lit(True)))
-    rest = rest.select(F.col("id_").alias("a"), F.col("id").alias("b"), F.col("n_").alias("na"), F.col("n").alias("nb"))
-    more = _compared(shared_enough(rest), docs, size, f"{folder}/rest").filter(linked).select("a", "b")
+    rest = rest.select(F.col("id_").alias("a"), F.col("id").alias("b"))
+    more = _compared(rest.distinct(), docs, size, f"{folder}/rest").filter(linked).select("a", "b")
     groups = components(first_links.union(more))
 
     classes = classes.join(groups, F.col("own") == groups["id"], "left").select(*same, F.coalesce("component", "own").alias("component_id"))
