@@ -168,11 +168,12 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     first_links = compared.filter(linked).select("a", "b")
     groups = components(first_links)
 
-    # Lists that still hold several groups: their sets with the distance to the list's central set.
+    # Lists that still hold several groups: their sets with the distance to the list's central set,
+    # which has met all others of its list and leaves it.
     distance = compared.select(F.col("a").alias("id"), "b", (1 - F.col("common") / (F.col("na") + F.col("nb") - F.col("common"))).alias("far"))
-    entries = (listed.join(groups, "id", "left").join(distance, ["id", "b"], "left")
-               .select("token", "id", "n", "place", F.coalesce("component", "id").alias("group"),
-                       F.when(F.col("id") == F.col("b"), 0.0).otherwise(F.col("far")).alias("far")))
+    others = listed.filter(F.struct("place", "n", "id") != F.struct("other", "nb", "b"))
+    entries = (others.join(groups, "id", "left").join(distance, ["id", "b"], "left")
+               .select("token", "id", "n", "place", F.coalesce("component", "id").alias("group"), "far"))
     open_lists = entries.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high").select("token")
     entries.join(open_lists, "token", "left_semi").write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries").join(profiles.select("id", "n", *SIGNATURE).distinct(), ["id", "n"]).withColumn(
@@ -186,9 +187,7 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
         (F.struct("n_", "id_") < F.struct("n", "id")) & (F.col("group_") != F.col("group"))
         & possible(F.col("n_"), F.col("place_"), F.col("n"), F.col("place"))
         & ((100 + percent) * apart <= (100 - percent) * (F.col("n_") + F.col("n")))
-        & F.coalesce(F.abs(F.col("far_") - F.col("far")) <= slack, F.lit(True))
-        # A pair with a central set was compared already.
-        & F.coalesce(F.col("far_") * F.col("far") > 0, F.lit(True)))
+        & F.coalesce(F.abs(F.col("far_") - F.col("far")) <= slack, F.lit(True)))
     rest = rest.select(F.col("id_").alias("a"), F.col("id").alias("b"))
     more = _compared(rest.distinct(), docs, size, f"{folder}/rest").filter(linked).select("a", "b")
     groups = components(first_links.union(more))
