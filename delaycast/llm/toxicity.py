@@ -86,22 +86,24 @@ def fit(rows: pd.DataFrame) -> Model:
     if not 0 < toxic.sum() < len(toxic):
         return Model({}, 20.0 if len(toxic) and toxic.all() else -20.0)
     found = [np.frombuffer(b, "<u4") for b in rows["feature"]]
-    feature = np.concatenate(found)
-    doc = np.repeat(np.arange(len(rows)), [len(f) for f in found])
-    sentence = np.concatenate([np.frombuffer(b, "<i4") for b in rows["sentence"]])
 
     # Features tied to the label, by the documents that have them.
-    names, at = np.unique(feature, return_inverse=True)
-    once = np.unique(at * len(rows) + doc)
-    hits = np.bincount(once // len(rows), toxic[once % len(rows)], len(names))
-    total = np.bincount(once // len(rows), minlength=len(names))
+    each = [np.unique(f) for f in found]
+    names, total = np.unique(np.concatenate(each), return_counts=True)
+    seen, times = np.unique(np.concatenate([f for f, t in zip(each, toxic) if t]), return_counts=True)
+    hits = np.zeros(len(names))
+    hits[np.searchsorted(names, seen)] = times
+    del each
     rate = toxic.mean()
     share = np.clip(hits / total, 1e-9, 1 - 1e-9)
     ratio = 2 * (hits * np.log(share / rate) + (total - hits) * np.log((1 - share) / (1 - rate)))
     chosen = (ratio >= LEAST_RATIO) & (hits >= LEAST_DOCUMENTS) & (share > rate)
-    number = np.cumsum(chosen) - 1
-    keep = chosen[at]
-    column, doc, sentence = number[at[keep]], doc[keep], sentence[keep]
+    known = names[chosen]
+    # Only their occurrences are kept, document by document, as all of them take much memory.
+    kept = [np.flatnonzero(np.isin(f, known)) for f in found]
+    column = np.searchsorted(known, np.concatenate([f[k] for f, k in zip(found, kept)]))
+    doc = np.repeat(np.arange(len(rows)), [len(k) for k in kept])
+    sentence = np.concatenate([np.frombuffer(b, "<i4")[k] for b, k in zip(rows["sentence"], kept)])
     spots, row = np.unique(doc * (1 << 32) + sentence, return_inverse=True)
     owner = spots >> 32
     plain = rows["sentences"].to_numpy(np.float64) - np.bincount(owner, minlength=len(rows))
@@ -119,7 +121,7 @@ def fit(rows: pd.DataFrame) -> Model:
         grad[:-1] += SHRINK * w[:-1]
         mean, square = 0.9 * mean + 0.1 * grad, 0.99 * square + 0.01 * grad ** 2
         w -= RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    return Model(dict(zip(names[chosen].tolist(), w[:-1].tolist())), float(w[-1]))
+    return Model(dict(zip(known.tolist(), w[:-1].tolist())), float(w[-1]))
 
 
 def held_out(id_column):
