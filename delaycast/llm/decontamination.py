@@ -1,8 +1,8 @@
 """Finds test items of benchmarks that leaked into training text, edited copies included.
 
-Word n-grams of the items seed the search. Of each item only the n-grams that
-the corpus holds least often are used, so common phrases pair nothing. Each
-seeded passage is then aligned with its item by Smith-Waterman over words.
+Word n-grams of the items seed the search. All of an item's n-grams count, as an
+edited copy may keep only those that are common in the corpus. Each seeded
+passage is then aligned with its item by Smith-Waterman over words.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.llm.batches import slices
@@ -111,12 +111,7 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     # The search runs once: its few passages are stored, which also cuts lineage.
     passages = passages.withColumn("passage", F.xxhash64("doc", "first_word", "words")).checkpoint()
     found = passages.select("doc", "passage", F.explode("grams").alias("gram"))
-    counts = found.groupBy("gram").agg(F.count("*").alias("documents"))
-    # The rarest half of each item's n-grams that occur in the corpus at all.
-    rarity = Window.partitionBy("item").orderBy("documents", "gram")
-    rare = (seeds.join(counts, "gram").withColumns({"place": F.row_number().over(rarity), "all": F.count("*").over(Window.partitionBy("item"))})
-            .filter("place <= ceil(all / 2)").select("item", "gram"))
-    pairs = found.join(rare, "gram").select("doc", "passage", "item").distinct()
+    pairs = found.join(seeds.select("item", "gram"), "gram").select("doc", "passage", "item").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

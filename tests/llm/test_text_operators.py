@@ -153,6 +153,15 @@ def test_edited_benchmark_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(3, 1), (3, 4)]
 
 
+def test_edited_copy_is_found_beside_a_whole_one(spark):
+    # Made-up texts: the n-grams left in the edited copy are those that occur in both documents.
+    words = [f"word{i}" for i in range(36)]
+    edited = ["changed" if i % 6 == 5 else w for i, w in enumerate(words)]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    got = decontamination.contaminated(_docs(spark, [" ".join(words), " ".join(edited), "other text"]), items).collect()
+    assert {r.doc_id: round(r.score, 3) for r in got} == {0: 1.0, 1: 0.764}
+
+
 def test_toxicity_learns_words_from_document_labels(spark):
     r = random.Random(2)
     texts, labels = [], []
