@@ -22,7 +22,7 @@ PATTERNS = {
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}",
     "iban": r"[A-Z]{2}\d\d(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "email": r"[A-Za-z0-9_%][\w.%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"AKIA[A-Z0-9]{16}|(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{16,64}",
+    "secret": r"AKIA[A-Z0-9]{16}|(?=[A-Fa-f]*\d)(?=\d*[A-Fa-f])[0-9A-Fa-f]{16,64}",
 }
 ANY = f"{BEFORE}(?:{'|'.join(PATTERNS.values())}){AFTER}"
 #: A cheap sign that a text may hold personal data.
@@ -159,9 +159,11 @@ def _email(value: Column, key: str) -> Column:
 
 
 def _secret(value: Column, key: str) -> Column:
-    """A credential becomes a keyed digest of the same length and alphabet."""
-    code = F.sha2(F.concat(F.lit(f"{key}|secret|"), value), 256)
-    return F.when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(F.substring(code, 1, 16)))).otherwise(F.substr(code, F.lit(1), F.length(value)))
+    """A credential becomes a keyed digest of the same length and alphabet; a hexadecimal one stays linked in either case."""
+    access_key = value.startswith("AKIA")
+    code = F.sha2(F.concat(F.lit(f"{key}|secret|"), F.when(access_key, value).otherwise(F.lower(value))), 256)
+    token = F.substr(code, F.lit(1), F.length(value))
+    return F.when(access_key, F.concat(F.lit("AKIA"), F.upper(F.substring(code, 1, 16)))).when(value == F.upper(value), F.upper(token)).otherwise(token)
 
 
 MAKERS = {"date": _date, "ssn": _ssn, "card": _card, "address": _address, "phone": _phone, "iban": _iban, "email": _email, "secret": _secret}

@@ -143,6 +143,15 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert got[1] == card.replace(" ", "") + " and " + ".".join(reversed(day.split("-"))) and card != "4111 1111 1111 1111"
 
 
+def test_credentials_are_replaced_in_either_case(spark):
+    # Invented tokens, made up for the test.
+    token = "9233a8ec01bd47f65e0c9233a8ec01bd"
+    texts = [f'token = "{token}"', f'TOKEN = "{token.upper()}"']
+    lower, upper = (r.text for r in pseudonyms.pseudonymise(_docs(spark, texts), "k").orderBy("doc_id").collect())
+    assert re.fullmatch('token = "[0-9a-f]{32}"', lower) and token not in lower
+    assert upper == lower.upper()
+
+
 def test_edited_benchmark_items_are_found(spark):
     texts = _texts(20, seed=5)[:20]
     item = "one two three four five six seven eight nine ten eleven twelve"
