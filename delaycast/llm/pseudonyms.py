@@ -26,7 +26,7 @@ PATTERNS = {
 }
 ANY = f"{BEFORE}(?:{'|'.join(PATTERNS.values())}){AFTER}"
 #: A cheap sign that a text may hold personal data.
-HINT = r"\d[ .)/-]?\d|@|AKIA"
+HINT = r"\d[ .)/-]?\d|@|AKIA|[0-9A-Fa-f]{16}"
 
 
 def _word(key: str, label: str, value: Column) -> Column:

@@ -152,6 +152,12 @@ def test_credentials_are_replaced_in_either_case(spark):
     assert upper == lower.upper()
 
 
+def test_a_credential_without_neighbouring_digits_is_replaced(spark):
+    # An invented token, made up for the test.
+    got = pseudonyms.pseudonymise(_docs(spark, ["The token is a1b2c3d4e5f6a7b8 here."]), "k").first().text
+    assert re.fullmatch("The token is [0-9a-f]{16} here.", got) and "a1b2c3d4e5f6a7b8" not in got
+
+
 def test_edited_benchmark_items_are_found(spark):
     texts = _texts(20, seed=5)[:20]
     item = "one two three four five six seven eight nine ten eleven twelve"
