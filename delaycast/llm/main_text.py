@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +33,8 @@ FURNITURE = re.compile(
     r"notice|alert|popup|modal|overlay|newsletter|subscribe|signup|share|social|related|recommended|breadcrumbs?|"
     r"menu|nav|navbar|navigation|footer|masthead|pagination|pager|toolbar|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
 ARTICLE = {"article", "main"}
+#: Article elements hold the story unless text outside them runs on for more than this many times the longest of them.
+TEASERS = 4
 WINDOW = 3
 SURGE = 60
 SPACE = re.compile(r"\s+")
@@ -42,16 +45,16 @@ class Lines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []  # text, characters outside links, inside an article element
+        self.lines: list[tuple[str, int, int]] = []  # text, characters outside links, number of the outermost article element or 0
         self.text: list[str] = []
         self.unlinked = 0
         self.open: list[tuple[str, bool]] = []  # element, whether it is dropped
-        self.dropped = self.links = self.articles = 0
+        self.dropped = self.links = self.articles = self.seen = 0
 
     def flush(self) -> None:
         line = SPACE.sub(" ", "".join(self.text)).strip()
         if line:
-            self.lines.append((line, self.unlinked, self.articles > 0))
+            self.lines.append((line, self.unlinked, self.seen if self.articles else 0))
         self.text, self.unlinked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -63,13 +66,15 @@ class Lines(HTMLParser):
             return
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         drop = (tag in DROPPED or tag == "header" and not self.articles
-                or tag not in ("html", "body", *ARTICLE) and bool(marks) and bool(FURNITURE.search(marks)))
+                or tag not in ("html", "body", "main") and bool(marks) and bool(FURNITURE.search(marks)))
         if drop and not self.dropped:
-            self.lines.extend([("", 0, self.articles > 0)] * WINDOW)
+            self.lines.extend([("", 0, self.seen if self.articles else 0)] * WINDOW)
         self.open.append((tag, drop))
         self.dropped += drop
         self.links += tag == "a"
-        self.articles += tag in ARTICLE
+        if tag in ARTICLE and not drop:
+            self.seen += not self.articles
+            self.articles += 1
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
@@ -80,7 +85,7 @@ class Lines(HTMLParser):
             name, drop = self.open.pop()
             self.dropped -= drop
             self.links -= name == "a"
-            self.articles -= name in ARTICLE
+            self.articles -= name in ARTICLE and not drop
             if name == tag:
                 return
 
@@ -91,8 +96,12 @@ class Lines(HTMLParser):
                 self.unlinked += len(data.strip())
 
 
-def between_surge_and_dive(lines: list[tuple[str, int, bool]]) -> list[str]:
-    """Lines from each surge of the block distribution to its dive; the densest run if none is long enough."""
+def story(lines: list[tuple[str, int, int]]) -> list[str]:
+    """Lines from each surge of the block distribution to its dive; the densest run if none is long enough.
+
+    Article elements correct these borders: if they hold the story, it is all that
+    is inside them; if it lies outside, those before and after it are teasers.
+    """
     # Blocks that are mostly links count as empty.
     lengths = [len(text) if 2 * unlinked >= len(text) else 0 for text, unlinked, _ in lines]
     sums = [sum(lengths[i:i + WINDOW]) for i in range(len(lengths))]
@@ -101,27 +110,26 @@ def between_surge_and_dive(lines: list[tuple[str, int, bool]]) -> list[str]:
         if i < len(lines) and sums[i]:
             start = i if start is None else start
         elif start is not None:
-            runs.append((max(sums[start:i]), start, i + WINDOW - 1))
+            runs.append((max(sums[start:i]), start, min(i + WINDOW - 1, len(lines))))
             start = None
-    if not runs:
-        return []
-    surge = min(SURGE, max(runs)[0])
-    return [text for peak, a, b in runs if peak >= surge for text, length in
-            ((t[0], n) for t, n in zip(lines[a:b], lengths[a:b])) if length]
+    surge = min(SURGE, max(runs)[0]) if runs else 0
+    kept = [i for peak, a, b in runs if peak >= surge for i in range(a, b) if lengths[i]]
+    longest = {True: 0, False: 0}
+    for article, part in groupby(kept, lambda i: lines[i][2]):
+        longest[article > 0] = max(longest[article > 0], sum(lengths[i] for i in part))
+    if TEASERS * longest[True] >= longest[False]:
+        return [text for text, _, article in lines if article and text]
+    outside = [i for i in kept if not lines[i][2]]
+    return [lines[i][0] for i in kept if outside[0] <= i <= outside[-1]]
 
 
 def main_text(html: str) -> str:
-    """The page's article: blocks joined by newlines, white space inside a block as single spaces.
-
-    Where the page has article or main elements, only lines inside them count and
-    all of those are kept, furniture aside; else the distribution decides alone.
-    """
+    """The page's article: blocks joined by newlines, white space inside a block as single spaces."""
     parser = Lines()
     parser.feed(html)
     parser.close()
     parser.flush()
-    inside = [line for line in parser.lines if line[2] and line[0]]
-    return "\n".join([text for text, _, _ in inside] or between_surge_and_dive(parser.lines))
+    return "\n".join(story(parser.lines))
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

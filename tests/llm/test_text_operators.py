@@ -123,6 +123,15 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text("") == ""
 
 
+def test_main_text_outside_article_elements():
+    paragraph = "A long story is told here. " * 10
+    teasers = "<article><h3>Next</h3><p>Read this one too.</p></article>" * 3
+    assert main_text.main_text(f"<body>{teasers}<div><h1>Head</h1><p>{paragraph}</p><p>End.</p></div>{teasers}") == f"Head\n{paragraph.strip()}\nEnd."
+    comments = '<section><article class="comment"><p>I liked it.</p></article></section>'
+    for page in (f"<article><p>{paragraph}</p>{comments}</article>", f"<article><p>{paragraph}</p></article>{comments}", f"<div><p>{paragraph}</p></div>{comments}"):
+        assert main_text.main_text(page) == paragraph.strip()
+
+
 def test_url_rules(spark):
     urls = ["https://www.example.com/en/1?x", "http://a.EXAMPLE.com/en/1", "http://a.example.com/de", "http://x.net/es/", "http://x.net/es", "no url", None, "ftp://q.org"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
