@@ -2,8 +2,9 @@
 
 Markup is stripped to one line per text block. Text lengths are summed over
 sliding windows of lines; the text kept starts at the line where the sums surge
-and ends where they dive. Navigation, notices, adverts, forms, comments and the
-like leave gaps of empty lines, and so do blocks that are mostly links.
+and ends where they last dive, short blocks between included. Navigation, notices,
+adverts, forms, comments and the like are left out before, and blocks that are
+mostly links count as empty.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ SPACE = re.compile(r"\s+")
 
 
 class Lines(HTMLParser):
-    """Text blocks of a page in order; a dropped element leaves ``WINDOW`` empty ones."""
+    """Text blocks of a page in order, without those of dropped elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -67,8 +68,6 @@ class Lines(HTMLParser):
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         drop = (tag in DROPPED or tag == "header" and not self.articles
                 or tag not in ("html", "body", "main") and bool(marks) and bool(FURNITURE.search(marks)))
-        if drop and not self.dropped:
-            self.lines.extend([("", 0, self.seen if self.articles else 0)] * WINDOW)
         self.open.append((tag, drop))
         self.dropped += drop
         self.links += tag == "a"
@@ -97,7 +96,7 @@ class Lines(HTMLParser):
 
 
 def story(lines: list[tuple[str, int, int]]) -> list[str]:
-    """Lines from each surge of the block distribution to its dive; the densest run if none is long enough.
+    """Lines from the first surge of the block distribution to its last dive; the densest run if none is long enough.
 
     Article elements correct these borders: if they hold the story, it is all that
     is inside them; if it lies outside, those before and after it are teasers.
@@ -113,12 +112,13 @@ def story(lines: list[tuple[str, int, int]]) -> list[str]:
             runs.append((max(sums[start:i]), start, min(i + WINDOW - 1, len(lines))))
             start = None
     surge = min(SURGE, max(runs)[0]) if runs else 0
-    kept = [i for peak, a, b in runs if peak >= surge for i in range(a, b) if lengths[i]]
+    dense = [(a, b) for peak, a, b in runs if peak >= surge]
+    kept = [i for i in range(dense[0][0], dense[-1][1]) if lengths[i]] if dense else []
     longest = {True: 0, False: 0}
     for article, part in groupby(kept, lambda i: lines[i][2]):
         longest[article > 0] = max(longest[article > 0], sum(lengths[i] for i in part))
     if TEASERS * longest[True] >= longest[False]:
-        return [text for text, _, article in lines if article and text]
+        return [text for text, _, article in lines if article]
     outside = [i for i in kept if not lines[i][2]]
     return [lines[i][0] for i in kept if outside[0] <= i <= outside[-1]]
 

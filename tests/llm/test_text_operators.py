@@ -132,6 +132,12 @@ def test_main_text_outside_article_elements():
         assert main_text.main_text(page) == paragraph.strip()
 
 
+def test_main_text_keeps_short_blocks_beside_adverts_and_links():
+    long, advert, links = "A long story is told here. " * 10, '<div class="ad">Buy</div>', '<p><a href="/">Elsewhere</a></p>' * 4
+    page = f"<body><p>{long}</p>{advert}<p>Short.</p>{links}<p>Brief.</p>{links}<p>{long}</p>{advert}<p>The end.</p><footer>(c)</footer>"
+    assert main_text.main_text(page) == "\n".join([long.strip(), "Short.", "Brief.", long.strip(), "The end."])
+
+
 def test_url_rules(spark):
     urls = ["https://www.example.com/en/1?x", "http://a.EXAMPLE.com/en/1", "http://a.example.com/de", "http://x.net/es/", "http://x.net/es", "no url", None, "ftp://q.org"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
