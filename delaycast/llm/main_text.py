@@ -10,6 +10,7 @@ mostly links count as empty.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import groupby
@@ -44,12 +45,15 @@ SPACE = re.compile(r"\s+")
 class Lines(HTMLParser):
     """Text blocks of a page in order, without those of dropped elements."""
 
-    def __init__(self):
+    def __init__(self, spared: tuple[int, ...] = ()):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []  # text, characters outside links, number of the outermost article element or 0
         self.text: list[str] = []
         self.unlinked = 0
-        self.open: list[tuple[str, bool]] = []  # element, whether it is dropped
+        self.open: list[tuple[str, bool, int]] = []  # element, whether it is dropped, its number
+        self.spared, self.elements = spared, 0  # numbers of elements that are kept whatever their marks say
+        #: Characters of each article element that its own marks or those around it drop, by the numbers of it and the marked ones.
+        self.hidden: Counter[tuple[int, ...]] = Counter()
         self.dropped = self.links = self.articles = self.seen = 0
 
     def flush(self) -> None:
@@ -65,10 +69,11 @@ class Lines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
+        self.elements += 1
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         drop = (tag in DROPPED or tag == "header" and not self.articles
-                or tag not in ("html", "body", "main") and bool(marks) and bool(FURNITURE.search(marks)))
-        self.open.append((tag, drop))
+                or tag not in ("html", "body", "main") and self.elements not in self.spared and bool(FURNITURE.search(marks)))
+        self.open.append((tag, drop, self.elements))
         self.dropped += drop
         self.links += tag == "a"
         if tag in ARTICLE and not drop:
@@ -78,10 +83,10 @@ class Lines(HTMLParser):
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.flush()
-        if all(tag != name for name, _ in self.open):
+        if all(tag != name for name, _, _ in self.open):
             return
         while True:  # elements left open inside end with it
-            name, drop = self.open.pop()
+            name, drop, _ = self.open.pop()
             self.dropped -= drop
             self.links -= name == "a"
             self.articles -= name in ARTICLE and not drop
@@ -93,6 +98,20 @@ class Lines(HTMLParser):
             self.text.append(data)
             if not self.links:
                 self.unlinked += len(data.strip())
+        elif any(e[0] in ARTICLE for e in self.open):
+            article = max(i for i, e in enumerate(self.open) if e[0] in ARTICLE)
+            around = [(name, number) for name, drop, number in self.open[:article + 1] if drop]
+            # Only marks are doubted, and only where nothing inside the article element is dropped.
+            if len(around) == self.dropped and not any(name in DROPPED or name == "header" for name, _ in around):
+                self.hidden[(self.open[article][2], *(number for _, number in around))] += len(data.strip())
+
+
+def parsed(html: str, spared: tuple[int, ...] = ()) -> Lines:
+    page = Lines(spared)
+    page.feed(html)
+    page.close()
+    page.flush()
+    return page
 
 
 def story(lines: list[tuple[str, int, int]]) -> list[str]:
@@ -124,12 +143,18 @@ def story(lines: list[tuple[str, int, int]]) -> list[str]:
 
 
 def main_text(html: str) -> str:
-    """The page's article: blocks joined by newlines, white space inside a block as single spaces."""
-    parser = Lines()
-    parser.feed(html)
-    parser.close()
-    parser.flush()
-    return "\n".join(story(parser.lines))
+    """The page's article: blocks joined by newlines, white space inside a block as single spaces.
+
+    Marks of page furniture do not count on elements around an article element that
+    has more text than all the page shows without it, as in ``class="has-sidebar"``.
+    """
+    page = parsed(html)
+    while page.hidden:
+        (_, *marked), size = page.hidden.most_common(1)[0]
+        if size <= sum(len(text) for text, _, _ in page.lines):
+            break
+        page = parsed(html, (*page.spared, *marked))
+    return "\n".join(story(page.lines))
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -138,6 +138,15 @@ def test_main_text_keeps_short_blocks_beside_adverts_and_links():
     assert main_text.main_text(page) == "\n".join([long.strip(), "Short.", "Brief.", long.strip(), "The end."])
 
 
+def test_main_text_inside_marked_wrappers():
+    paragraph = "A long story is told here. " * 10
+    furniture = '<div class="sidebar"><p>More</p></div><div class="comments"><article><p>I liked it.</p></article></div>'
+    for start, end in (('<div class="content-sidebar-wrap"><article>', "</article>%s</div>"), ('<div class="layout has-sidebar"><main>', "</main>%s</div>"),
+                       ('<main><p>News</p><div class="has-sidebar"><article>', "</article>%s</div></main>"), ('<article class="has-sidebar">', "%s</article>")):
+        text = main_text.main_text(f"{start}<p>{paragraph}</p>{end % furniture}")
+        assert text.removeprefix("News\n") == paragraph.strip()
+
+
 def test_url_rules(spark):
     urls = ["https://www.example.com/en/1?x", "http://a.EXAMPLE.com/en/1", "http://a.example.com/de", "http://x.net/es/", "http://x.net/es", "no url", None, "ftp://q.org"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
