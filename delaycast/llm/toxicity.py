@@ -63,8 +63,8 @@ class Model:
     def score(self, text: str) -> tuple[float, list[dict]]:
         """Noisy-or of the sentence scores, and the sentences that are more likely toxic than not."""
         lower = text.lower()
-        sentences = lower.count(".") + lower.count("!") + lower.count("?") + lower.count("\n") + 1
         if not any(map(self.word, set(WORD.findall(lower)))):
+            sentences = max(1, len(SENTENCE.findall(lower)))
             return 1 - np.exp(-sentences * np.logaddexp(0, self.bias)), []
         total, offending = 0.0, []
         for m in SENTENCE.finditer(lower):

@@ -219,6 +219,11 @@ def test_toxicity_learns_words_from_document_labels(spark):
     assert len(hit) == 1 and "vilewort" in texts[5][hit[0].start:hit[0].start + hit[0].length]
 
 
+def test_blank_lines_and_dots_are_no_sentences():
+    model = toxicity.Model({}, -2.0)
+    assert model.score("One...\n\n\nTwo!?")[0] == model.score("One.Two")[0] > model.score("One")[0] == model.score("")[0]
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, ["x"]).limit(0)
     assert not shingle_join.similar_components(docs).count()
