@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.llm import bpe, decontamination, main_text, neighbours, pseudonyms, repeated_passages, shingle_join, toxicity, url_filter, warc
+from delaycast.llm import bpe, content_sort, decontamination, main_text, neighbours, pseudonyms, repeated_passages, shingle_join, toxicity, url_filter, warc
 from delaycast.session import checkpoint_root, scratch_path
 
 #: Key of the pseudonyms; a deployment sets its own secret in DELAYCAST_PSEUDONYM_KEY.
@@ -90,3 +90,8 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     out = repeated_passages.remove_repeated(_table(spark, data_dir, "documents"), width=200)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return out.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with identical texts; the newest, with the largest id, stays."""
+    return content_sort.equal_texts(_table(spark, data_dir, "documents"), keep="largest")
