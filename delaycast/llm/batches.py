@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+#: For work on arrays that take about a hundred times the slice's size, in each of an executor's workers.
+SMALL_SLICE_BYTES = 256 << 10
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.llm.batches import slices
+from delaycast.llm.batches import SMALL_SLICE_BYTES, slices
 from delaycast.llm.shingles import BY_PUNCTUATION, Powers, gram_hashes, word_hashes
 
 GRAM = 4
@@ -30,7 +30,7 @@ def item_grams(items: DataFrame) -> DataFrame:
     """Each item's words and n-grams; an item of fewer than ``GRAM`` words is one n-gram."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SMALL_SLICE_BYTES):
             words, at = word_hashes(part.column("text"), BY_PUNCTUATION, powers)
             own = [words[a:b] for a, b in zip(at, at[1:])]
             yield pa.RecordBatch.from_arrays([
@@ -49,7 +49,7 @@ def seeded_passages(docs: DataFrame, marked: np.ndarray, sizes: list[int], reach
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, slots = Powers(), np.unpackbits(packed).view(bool)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SMALL_SLICE_BYTES):
             words, at = word_hashes(part.column("text"), BY_PUNCTUATION, powers)
             rows = []
             hits = []

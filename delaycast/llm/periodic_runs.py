@@ -18,13 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.llm.batches import slices
+from delaycast.llm.batches import SMALL_SLICE_BYTES, slices
 from delaycast.llm.shingles import BASE, CODES, SPACES, Powers, gram_hashes, mixed, word_hashes
 
 #: Codes of bytes as written; white space separates words.
 AS_WRITTEN = CODES.copy()
 AS_WRITTEN[SPACES] = 0
-SLICE_BYTES = 256 << 10
 
 
 def ranked_suffixes(keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -129,7 +128,7 @@ def find_runs(docs: DataFrame, min_length: int = 12, id_col: str = "doc_id", tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
-        for part in slices(batches, "text", SLICE_BYTES):
+        for part in slices(batches, "text", SMALL_SLICE_BYTES):
             words, at = word_hashes(part.column("text"), AS_WRITTEN, powers)
             found = runs_of(words, at, min_length)
             cut = np.zeros(len(words) + 1, np.int64)

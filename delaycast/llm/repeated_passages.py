@@ -10,6 +10,7 @@ the compared length each time, until it covers the width.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.llm.batches import slices
+from delaycast.llm.batches import SMALL_SLICE_BYTES, slices
 from delaycast.llm.shingles import CODES, Powers, mixed, text_bytes
 from delaycast.session import scratch_path
 
 #: Bits of the filters that mark repeated anchors and later copies. A corpus that fills them costs more work, with equal results.
-FILTER_BITS = 1 << 25
+FILTER_BITS = 1 << 26
 #: Text sorted together, and anchors so frequent that their windows are counted one by one instead.
 SORTED_BYTES = 2 << 20
 FREQUENT = 50_000
@@ -106,28 +107,29 @@ def _marked(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
 
 def _searched(batches: Iterator[pa.RecordBatch], copies: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Slices without texts that are later copies of others."""
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", SMALL_SLICE_BYTES):
         part = part.filter(pa.array(~_marked(copies, part.column("slot").to_numpy())))
         if part.num_rows:
             yield part
 
 
 def _anchors(docs: DataFrame, width: int, copies: np.ndarray) -> DataFrame:
-    """Every anchor with the number of runs that have it."""
+    """Every anchor with the number of runs that have it, and whether their bytes differ."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for part in _searched(batches, copies):
-            _, _, anchor, _ = anchored_runs(*text_bytes(part.column("text")), width, powers)
-            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64), pa.int64())], ["anchor"])
+            _, _, anchor, covered = anchored_runs(*text_bytes(part.column("text")), width, powers)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64), pa.int64()), pa.array(covered.view(np.int64), pa.int64())], ["anchor", "covered"])
 
-    return docs.select("slot", "text").mapInArrow(run, "anchor long").groupBy("anchor").agg(F.count("*").alias("runs"))
+    runs = docs.select("slot", "text").mapInArrow(run, "anchor long, covered long")
+    return runs.groupBy("anchor").agg(F.count("*").alias("runs"), (F.min("covered") != F.max("covered")).alias("mixed"))
 
 
-def _runs(docs: DataFrame, width: int, copies: np.ndarray, repeated: np.ndarray) -> DataFrame:
-    """Runs of windows with a repeated anchor, with their bytes.
+def _runs(docs: DataFrame, width: int, copies: np.ndarray, repeated: np.ndarray, mixed: np.ndarray) -> DataFrame:
+    """Runs of windows with a repeated anchor, with their bytes if the runs of the anchor differ.
 
     Runs that a task meets twice are repeated for certain: their spans come without
-    bytes, and one copy stands for them all among the gathered runs.
+    an anchor, and one copy stands for them all among the gathered runs.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
@@ -145,52 +147,55 @@ def _runs(docs: DataFrame, width: int, copies: np.ndarray, repeated: np.ndarray)
             a = np.concatenate([first[sure][joined], first[one]])
             b = np.concatenate([last[sure][ends], last[one]]) + width
             own = np.concatenate([text[sure][joined], text[one]])
-            raw, wide = data.tobytes(), [None] * len(joined) + [1] * len(one)
+            raw = data.tobytes()
+            wide = [False] * len(joined) + _marked(mixed, (anchor[one] % np.uint64(FILTER_BITS)).astype(np.int64)).tolist()
             yield pa.RecordBatch.from_arrays([
                 part.column("id").take(pa.array(own)), part.column("key").take(pa.array(own)),
                 pa.array(a - offsets[own], pa.int64()), pa.array(b - offsets[own], pa.int64()),
-                pa.array(np.concatenate([a[:len(joined)], anchor[one].view(np.int64)]), pa.int64()),
-                pa.array([w and raw[x:y] for w, x, y in zip(wide, a.tolist(), b.tolist())], pa.binary()),
+                pa.concat_arrays([pa.nulls(len(joined), pa.int64()), pa.array(anchor[one].view(np.int64))]),
+                pa.array([raw[x:y] if w else None for w, x, y in zip(wide, a.tolist(), b.tolist())], pa.binary()),
             ], ["id", "key", "start", "end", "anchor", "bytes"])
 
     return docs.select("id", "key", "slot", "text").mapInArrow(run, "id long, key long, start long, end long, anchor long, bytes binary")
 
 
 def _refined(runs: DataFrame, width: int) -> DataFrame:
-    """Spans of repeated windows among runs gathered by anchor; certain spans pass."""
+    """Spans of repeated windows among runs gathered by anchor.
+
+    Runs without bytes equal all others of their anchor, so two of them are repeated.
+    """
     def found(rows: list[tuple], powers: Powers) -> pa.RecordBatch:
-        data = np.frombuffer(b"".join(r[4] for r in rows), np.uint8)
-        lengths = np.array([len(r[4]) for r in rows])
+        alike = Counter(r[4] for r in rows if r[5] is None)
+        whole = [r for r in rows if alike[r[4]] > 1]
+        rows = [r for r in rows if r[5] is not None]
+        data = np.frombuffer(b"".join(r[5] for r in rows), np.uint8)
+        lengths = np.array([len(r[5]) for r in rows], np.int64)
         begin = np.cumsum(lengths) - lengths
         # Windows that would cross from one run into the next are none.
         valid = np.zeros(len(data) + 1, np.int64)
         np.add.at(valid, begin, 1)
         np.add.at(valid, begin + lengths - width + 1, -1)
-        at = np.flatnonzero(repeated_starts(data, width, powers, np.cumsum(valid)[:len(data) - width + 1] > 0))
+        at = np.flatnonzero(repeated_starts(data, width, powers, np.cumsum(valid)[:len(data) - width + 1] > 0)) if rows else lengths
         row = np.searchsorted(begin, at, "right") - 1
         # Windows of one run overlap, so those repeated cover one span from the first to the last.
         own, low = np.unique(row, return_index=True)
         high = np.append(low[1:], len(row)) - 1 if len(own) else low
         start = np.array([r[2] for r in rows], np.int64)[own]
-        return pa.RecordBatch.from_arrays([
-            pa.array([rows[i][0] for i in own.tolist()], pa.int64()), pa.array([rows[i][1] for i in own.tolist()], pa.int64()),
-            pa.array(start + at[low] - begin[own], pa.int64()), pa.array(start + at[high] - begin[own] + width, pa.int64()),
-        ], ["id", "key", "start", "end"])
+        rows = whole + [rows[i] for i in own.tolist()]
+        starts = [r[2] for r in whole] + (start + at[low] - begin[own]).tolist()
+        ends = [r[3] for r in whole] + (start + at[high] - begin[own] + width).tolist()
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in ([r[0] for r in rows], [r[1] for r in rows], starts, ends)], ["id", "key", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, rows, held, last = Powers(), [], 0, None
         for part in slices(batches, "bytes"):
-            certain = part.filter(part.column("bytes").is_null())
-            yield certain.select(["id", "key", "start", "end"])
-            part = part.filter(part.column("bytes").is_valid())
-            columns = [part.column(c).to_pylist() for c in ("id", "key", "start", "anchor", "bytes")]
-            for row in zip(*columns):
-                if held > SORTED_BYTES and row[3] != last:
+            for row in zip(*(part.column(c).to_pylist() for c in ("id", "key", "start", "end", "anchor", "bytes"))):
+                if held > SORTED_BYTES and row[4] != last:
                     yield found(rows, powers)
                     rows, held = [], 0
                 rows.append(row)
-                held += len(row[4])
-                last = row[3]
+                held += len(row[5] or "") + 50
+                last = row[4]
         if rows:
             yield found(rows, powers)
 
@@ -230,17 +235,24 @@ def remove_repeated(docs: DataFrame, width: int = 200, id_col: str = "doc_id", t
 
     _anchors(docs, width, copies).filter("runs > 1").write.parquet(f"{folder}/anchors")
     anchors = spark.read.parquet(f"{folder}/anchors")
-    runs = _runs(docs, width, copies, _bitmap(anchors.select(F.pmod("anchor", F.lit(FILTER_BITS)).alias("slot"))))
-    often = anchors.filter(F.col("runs") > frequent).select("anchor")
-    if often.isEmpty():
-        spans = _refined(runs, width)
-    else:
-        windows = runs.filter("bytes is not null").join(often, "anchor")
-        spans = _refined(runs.join(often, "anchor", "left_anti").select(runs.columns), width).union(_counted(windows, width))
+    slot = F.pmod("anchor", F.lit(FILTER_BITS)).alias("slot")
+    _runs(docs, width, copies, _bitmap(anchors.select(slot)), _bitmap(anchors.filter("mixed").select(slot))).write.parquet(f"{folder}/runs")
+    runs = spark.read.parquet(f"{folder}/runs")
+    gathered, certain = runs.filter("anchor is not null"), runs.filter("anchor is null").select("id", "key", "start", "end")
+    # No single task gathers the runs of a very frequent anchor.
+    often = anchors.filter(F.col("runs") > frequent).select("anchor", "mixed")
+    if not often.isEmpty():
+        met = gathered.join(often, "anchor")
+        gathered = gathered.join(often, "anchor", "left_anti").select(runs.columns)
+        certain = certain.union(met.filter("not mixed").select("id", "key", "start", "end")).union(_counted(met.filter("mixed"), width))
+    spans = certain.union(_refined(gathered, width))
     spans = spans.groupBy("id", "key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    # Stored first, so that Spark knows their size when it plans the join with the texts.
+    spans.write.parquet(f"{folder}/spans")
+    spans = spark.read.parquet(f"{folder}/spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SMALL_SLICE_BYTES):
             removed, kept = [], []
             for text, spans, copy in zip(*(part.column(c).to_pylist() for c in ("text", "spans", "copy"))):
                 text, joined, pieces, at = text.encode(), [], [], 0

@@ -23,13 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.llm.batches import slices
+from delaycast.llm.batches import SMALL_SLICE_BYTES, slices
 from delaycast.llm.components import components
 from delaycast.llm.shingles import BY_SPACE, Powers, gram_hashes, mixed, word_hashes
 from delaycast.session import scratch_path
 
-#: Counters of the frequency sketch that orders n-grams. The order steers the work, never the result.
-SKETCH = 1 << 17
+#: Counters of the word frequencies that order n-grams. The order steers the work, never the result.
+SKETCH = 1 << 18
+#: Turns in which each set meets one partner only, before all pairs left between groups are compared.
+BEST_FIRST = 1
 #: 64-bit words of a set's parity signature.
 SIGNATURE = [f"s{i}" for i in range(4)]
 
@@ -43,6 +45,25 @@ def shingle_sets(column: pa.Array, size: int, powers: Powers) -> list[np.ndarray
             for a, b in zip(at, at[1:])]
 
 
+def _slots(words: np.ndarray) -> np.ndarray:
+    return (words & np.uint64(SKETCH - 1)).astype(np.int64)
+
+
+def ordered_sets(column: pa.Array, size: int, powers: Powers, counts: np.ndarray) -> list[np.ndarray]:
+    """The same sets, rarest n-grams first: an n-gram is at most as frequent as its rarest word."""
+    words, at = word_hashes(column, BY_SPACE, powers)
+    grams, seen = gram_hashes(words, size), counts[_slots(words)]
+    rarest = np.min([seen[i:i + len(grams)] for i in range(size)], axis=0)
+    sets = []
+    for a, b in zip(at.tolist(), at[1:].tolist()):
+        if b - a < size:
+            sets.append(gram_hashes(words[a:b], b - a)[:b - a])
+        else:
+            own, first = np.unique(grams[a:b - size + 1], return_index=True)
+            sets.append(own[np.argsort(rarest[a:b][first], kind="stable")])
+    return sets
+
+
 def signature(grams: np.ndarray) -> np.ndarray:
     """Parity of the number of n-grams at each bit; two signatures differ in no more bits than their sets in n-grams."""
     bits = 64 * len(SIGNATURE)
@@ -50,13 +71,12 @@ def signature(grams: np.ndarray) -> np.ndarray:
     return np.packbits(counts % 2 == 1).view(np.int64)
 
 
-def _sketch(docs: DataFrame, size: int) -> np.ndarray:
-    """How many sets hold an n-gram of each sketch slot."""
+def _word_counts(docs: DataFrame) -> np.ndarray:
+    """How often words of each slot occur."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, counts = Powers(), np.zeros(SKETCH, np.int64)
-        for part in slices(batches, "text"):
-            grams = np.concatenate(shingle_sets(part.column("text"), size, powers))
-            counts += np.bincount((grams & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH)
+        for part in slices(batches, "text", SMALL_SLICE_BYTES):
+            counts += np.bincount(_slots(word_hashes(part.column("text"), BY_SPACE, powers)[0]), minlength=SKETCH)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used], pa.int64())], ["slot", "n"])
 
@@ -70,13 +90,9 @@ def _profiles(docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> D
     """Per document: set size, two digests and the signature of the set, and the rarest n-grams that it is indexed under."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
-        for part in slices(batches, "text"):
-            sets = shingle_sets(part.column("text"), size, powers)
-            tokens = []
-            for grams in sets:
-                kept = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
-                order = np.argsort(counts[(grams & np.uint64(SKETCH - 1)).astype(np.int64)], kind="stable")
-                tokens.append(grams[order[:kept]].view(np.int64))
+        for part in slices(batches, "text", SMALL_SLICE_BYTES):
+            sets = ordered_sets(part.column("text"), size, powers, counts)
+            tokens = [grams[:len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0].view(np.int64) for grams in sets]
             signatures = np.array([signature(s) for s in sets], np.int64).reshape(len(sets), len(SIGNATURE))
             yield pa.RecordBatch.from_arrays([
                 part.column("id"), pa.array([len(s) for s in sets], pa.int64()),
@@ -89,6 +105,21 @@ def _profiles(docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> D
     return docs.mapInArrow(run, "id long, n long, sum long, xor long, tokens array<long>, " + ", ".join(f"{s} long" for s in SIGNATURE))
 
 
+def _promising(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose indexed n-grams leave room for a link.
+
+    Of two sets, the one whose rarest n-grams end earlier shares none of them with the
+    other but those that both are indexed under, so all others are missing there.
+    """
+    def side(name: str) -> DataFrame:
+        return profiles.select(F.col("id").alias(name), F.col("n").alias(f"n{name}"), F.col("tokens").alias(f"t{name}"))
+
+    most = F.greatest(F.col("na") - F.size("ta"), F.col("nb") - F.size("tb")) + F.size(F.array_intersect("ta", "tb"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .filter((100 + percent) * most >= percent * (F.col("na") + F.col("nb")))
+            .groupBy("a", "b").agg(F.max(most / (F.col("na") + F.col("nb"))).alias("promise")))
+
+
 def _compared(pairs: DataFrame, docs: DataFrame, size: int, folder: str) -> DataFrame:
     """Adds ``common``, the number of n-grams that the sets of ``a`` and ``b`` share."""
     spark = pairs.sparkSession
@@ -100,7 +131,7 @@ def _compared(pairs: DataFrame, docs: DataFrame, size: int, folder: str) -> Data
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SMALL_SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([s.tobytes() for s in shingle_sets(part.column("text"), size, powers)], pa.binary())], ["id", "grams"])
 
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,6 +152,34 @@ def _compared(pairs: DataFrame, docs: DataFrame, size: int, folder: str) -> Data
     return spark.read.parquet(f"{folder}/compared")
 
 
+def _links(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int, percent: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Compared pairs and the links among them; pairs whose sets other links join already are left out.
+
+    Each set first meets its most promising partner only, which joins most sets of a
+    group of near copies; a later turn compares what still lies between groups.
+    """
+    spark = docs.sparkSession
+    _promising(pairs, profiles, percent).write.parquet(f"{folder}/promising")
+    left = spark.read.parquet(f"{folder}/promising")
+    compared = links = None
+    for turn in range(BEST_FIRST + 1):
+        if turn < BEST_FIRST:
+            ends = left.select("a", "b", F.explode(F.array("a", "b")).alias("end"), "promise")
+            now = ends.groupBy("end").agg(F.max(F.struct("promise", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
+        else:
+            now = left.select("a", "b")
+        found = _compared(now, docs, size, f"{folder}/{turn}")
+        compared = found if turn == 0 else compared.union(found)
+        links = compared.filter(100 * F.col("common") >= percent * (F.col("na") + F.col("nb") - F.col("common"))).select("a", "b")
+        if turn < BEST_FIRST:
+            groups = components(links)
+            a, b = (groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}")) for end in ("a", "b"))
+            left.join(compared, ["a", "b"], "left_anti").join(a, "a", "left").join(b, "b", "left").filter(
+                F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b", "promise").write.parquet(f"{folder}/left-{turn}")
+            left = spark.read.parquet(f"{folder}/left-{turn}")
+    return compared, links
+
+
 def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Links documents whose n-gram sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -134,7 +193,7 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     spark = docs.sparkSession
     folder = scratch_path(spark, "shingle-join")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    _profiles(docs, size, percent, _sketch(docs, size)).write.parquet(f"{folder}/profiles")
+    _profiles(docs, size, percent, _word_counts(docs)).write.parquet(f"{folder}/profiles")
     profiles = spark.read.parquet(f"{folder}/profiles")
     same = ["n", "sum", "xor"]
 
@@ -155,8 +214,6 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
         most = F.least(n - place, other_n - other_place)
         return (100 * F.least(n, other_n) >= percent * F.greatest(n, other_n)) & ((100 + percent) * most >= percent * (n + other_n))
 
-    linked = 100 * F.col("common") >= percent * (F.col("na") + F.col("nb") - F.col("common"))
-
     # The central set of a list has the n-gram earliest: little of its own precedes what it shares.
     centres = index.groupBy("token").agg(F.min(F.struct("place", "n", "id")).alias("c")).select(
         "token", F.col("c.id").alias("b"), F.col("c.n").alias("nb"), F.col("c.place").alias("other"))
@@ -164,8 +221,7 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     stars = listed.filter((F.col("id") != F.col("b")) & possible(F.col("n"), F.col("place"), F.col("nb"), F.col("other"))) \
         .select(F.col("id").alias("a"), "b")
     # A linked pair whose rarest common n-gram has another centre is found with the remaining pairs.
-    compared = _compared(stars.distinct(), docs, size, f"{folder}/stars")
-    first_links = compared.filter(linked).select("a", "b")
+    compared, first_links = _links(stars.distinct(), docs, profiles, size, percent, f"{folder}/stars")
     groups = components(first_links)
 
     # Lists that still hold several groups: their sets with the distance to the list's central set,
@@ -189,7 +245,7 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
         & ((100 + percent) * apart <= (100 - percent) * (F.col("n_") + F.col("n")))
         & F.coalesce(F.abs(F.col("far_") - F.col("far")) <= slack, F.lit(True)))
     rest = rest.select(F.col("id_").alias("a"), F.col("id").alias("b"))
-    more = _compared(rest.distinct(), docs, size, f"{folder}/rest").filter(linked).select("a", "b")
+    _, more = _links(rest.distinct(), docs, profiles, size, percent, f"{folder}/rest")
     groups = components(first_links.union(more))
 
     classes = classes.join(groups, F.col("own") == groups["id"], "left").select(*same, F.coalesce("component", "own").alias("component_id"))
