@@ -30,8 +30,6 @@ from delaycast.session import scratch_path
 
 #: Counters of the word frequencies that order n-grams. The order steers the work, never the result.
 SKETCH = 1 << 18
-#: Turns in which each set meets one partner only, before all pairs left between groups are compared.
-BEST_FIRST = 1
 #: 64-bit words of a set's parity signature.
 SIGNATURE = [f"s{i}" for i in range(4)]
 
@@ -152,32 +150,27 @@ def _compared(pairs: DataFrame, docs: DataFrame, size: int, folder: str) -> Data
     return spark.read.parquet(f"{folder}/compared")
 
 
-def _links(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int, percent: int, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Compared pairs and the links among them; pairs whose sets other links join already are left out.
+def _linked(compared: DataFrame, percent: int) -> DataFrame:
+    return compared.filter(100 * F.col("common") >= percent * (F.col("na") + F.col("nb") - F.col("common"))).select("a", "b")
+
+
+def _links_between_groups(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
+    """Links among ``pairs``, less those between sets that other links join already.
 
     Each set first meets its most promising partner only, which joins most sets of a
-    group of near copies; a later turn compares what still lies between groups.
+    group of near copies; then what still lies between groups is compared.
     """
     spark = docs.sparkSession
     _promising(pairs, profiles, percent).write.parquet(f"{folder}/promising")
-    left = spark.read.parquet(f"{folder}/promising")
-    compared = links = None
-    for turn in range(BEST_FIRST + 1):
-        if turn < BEST_FIRST:
-            ends = left.select("a", "b", F.explode(F.array("a", "b")).alias("end"), "promise")
-            now = ends.groupBy("end").agg(F.max(F.struct("promise", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
-        else:
-            now = left.select("a", "b")
-        found = _compared(now, docs, size, f"{folder}/{turn}")
-        compared = found if turn == 0 else compared.union(found)
-        links = compared.filter(100 * F.col("common") >= percent * (F.col("na") + F.col("nb") - F.col("common"))).select("a", "b")
-        if turn < BEST_FIRST:
-            groups = components(links)
-            a, b = (groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}")) for end in ("a", "b"))
-            left.join(compared, ["a", "b"], "left_anti").join(a, "a", "left").join(b, "b", "left").filter(
-                F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b", "promise").write.parquet(f"{folder}/left-{turn}")
-            left = spark.read.parquet(f"{folder}/left-{turn}")
-    return compared, links
+    pairs = spark.read.parquet(f"{folder}/promising")
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("end"), "promise")
+    best = ends.groupBy("end").agg(F.max(F.struct("promise", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
+    met = _compared(best, docs, size, f"{folder}/best")
+    groups = components(_linked(met, percent))
+    a, b = (groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}")) for end in ("a", "b"))
+    left = pairs.join(met, ["a", "b"], "left_anti").join(a, "a", "left").join(b, "b", "left").filter(
+        F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
+    return _linked(met.union(_compared(left, docs, size, f"{folder}/left")), percent)
 
 
 def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -221,7 +214,8 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     stars = listed.filter((F.col("id") != F.col("b")) & possible(F.col("n"), F.col("place"), F.col("nb"), F.col("other"))) \
         .select(F.col("id").alias("a"), "b")
     # A linked pair whose rarest common n-gram has another centre is found with the remaining pairs.
-    compared, first_links = _links(stars.distinct(), docs, profiles, size, percent, f"{folder}/stars")
+    compared = _compared(_promising(stars.distinct(), profiles, percent).select("a", "b"), docs, size, f"{folder}/stars")
+    first_links = _linked(compared, percent)
     groups = components(first_links)
 
     # Lists that still hold several groups: their sets with the distance to the list's central set,
@@ -245,7 +239,7 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
         & ((100 + percent) * apart <= (100 - percent) * (F.col("n_") + F.col("n")))
         & F.coalesce(F.abs(F.col("far_") - F.col("far")) <= slack, F.lit(True)))
     rest = rest.select(F.col("id_").alias("a"), F.col("id").alias("b"))
-    _, more = _links(rest.distinct(), docs, profiles, size, percent, f"{folder}/rest")
+    more = _links_between_groups(rest.distinct(), docs, profiles, size, percent, f"{folder}/rest")
     groups = components(first_links.union(more))
 
     classes = classes.join(groups, F.col("own") == groups["id"], "left").select(*same, F.coalesce("component", "own").alias("component_id"))
