@@ -8,20 +8,22 @@ otherwise write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaycast.operators import encode, metrics, sampling, stats
 from delaycast.plans import features as feat
+from delaycast.plans import forecast
 from delaycast.plans import modeling as ml
 from delaycast.plans import prepare as prep
 from delaycast.plans import reports
 from delaycast.plans import quality
 from delaycast.sources import weather as weather_source
 from delaycast.sources.airports import load_airports
-from delaycast.sources.csv import write_csv_table
+from delaycast.sources.csv import read_csv_table, write_csv_table
 from delaycast.session import checkpoint_root, scratch_path
-from delaycast.sources.flights import FLIGHT_SCHEMA, load_flights, read_raw_flights, write_table
+from delaycast.sources.flights import FLIGHT_SCHEMA, distinct_records, load_flights, read_raw_flights, typed_flights, write_table
 from delaycast.sources.weather import bounded_broadcast, load_weather
 from delaycast.streaming import incremental as inc
 
@@ -46,6 +48,11 @@ def previous_aircraft_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.previous_aircraft_delay(flights)
 
 
+def incoming_flight_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights whose aircraft last landed at another airport, so that their incoming delay is doubtful."""
+    return feat.incoming_flight_mismatch(_flights(spark, data_dir, feat.FEATURE_INPUT_COLUMNS))
+
+
 def atl_departure_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ATL departure: incoming delay, place in the aircraft's day, destination temperature range."""
     flights = _flights(spark, data_dir, feat.FEATURE_INPUT_COLUMNS)
@@ -195,6 +202,16 @@ def ingest_flights(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(path)
 
 
+def ingest_csv(spark: SparkSession, flights_csv: str | list[str], weather_csv: str | list[str],
+               out_dir: str | None = None) -> DataFrame:
+    """Loads flights and weather from CSV files, writes both as typed tables and returns the flights."""
+    path = out_dir or scratch_path(spark, "csv-inputs")
+    flights = typed_flights(read_csv_table(spark, flights_csv, FLIGHT_SCHEMA))
+    write_table(distinct_records(flights), f"{path}/flights")
+    write_table(weather_source.clean_weather(read_csv_table(spark, weather_csv, weather_source.WEATHER_SCHEMA)), f"{path}/weather")
+    return spark.read.parquet(f"{path}/flights")
+
+
 def ingest_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed weather table, one row per airport and day, written as Parquet."""
     path = out_dir or scratch_path(spark, "weather-typed")
@@ -440,17 +457,17 @@ def feature_typing(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 
 
 def train_delay_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                      out_dir: str | None = None, folds: int = FOLDS) -> DataFrame:
+                      out_dir: str | None = None, folds: int = FOLDS, seconds: float | None = None) -> DataFrame:
     """Split the prepared table, search a 10-fold cross-validated regressor, score and explain.
 
     Writes the answer table (CSV with header), metrics, top-five importance
     and trial table under ``out_dir``; returns the answer rows. When a
     holdout target or prediction is missing, metrics and answers are skipped
-    and an empty answer table is returned.
+    and an empty answer table is returned. The search ends after ``seconds``.
     """
     path = out_dir or scratch_path(spark, "train-delay-model")
     prepared = prepare_training_table(spark, data_dir, seed, out_dir=f"{path}/prepared")
-    res = ml.train_on_prepared(spark, prepared, seed, folds, SEARCH_CANDIDATES)
+    res = ml.train_on_prepared(spark, prepared, seed, folds, SEARCH_CANDIDATES, ml.Budget(seconds=seconds))
     write_table(res["trials"], f"{path}/trials")
     if "answers" not in res:
         return spark.createDataFrame([], prepared.select(*[c for c in reports.ANSWER_COLUMNS
@@ -462,28 +479,52 @@ def train_delay_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     return res["answers"]
 
 
-def _search_prepared(spark, data_dir, seed, out_dir):
+METRIC_COLUMNS = ["n_train", "n_holdout", "mse", "mae", "r2", "baseline_mae", "oof_rmsle", "holdout_rmsle",
+                  "oof_rmsle_expm1", "holdout_rmsle_expm1"]
+
+
+def train_delay_model_metrics(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                              seconds: float | None = None) -> DataFrame:
+    """The main run's errors on the holdout and out of fold, in one row; none if a target or prediction is missing."""
+    path = scratch_path(spark, "train-delay-model")
+    train_delay_model(spark, data_dir, seed, path, seconds=seconds)
+    schema = ", ".join(f"{c} {'long' if c.startswith('n_') else 'double'}" for c in METRIC_COLUMNS)
+    try:
+        return spark.read.parquet(f"{path}/metrics").withColumnRenamed("n", "n_holdout").select(*METRIC_COLUMNS)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _search_prepared(spark, data_dir, seed, out_dir, seconds=None):
     path = out_dir or scratch_path(spark, "search-delay-model")
     write = f"{path}/prepared"
     prepare_training_table(spark, data_dir, seed, out_dir=write)
     # The labelled read: the prepared table is read back from its files.
     prepared = spark.read.parquet(f"{write}/table")
-    return path, ml.search_on_prepared(spark, prepared, seed)
+    return path, ml.search_on_prepared(spark, prepared, seed, ml.Budget(seconds=seconds))
 
 
 def search_delay_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                       out_dir: str | None = None, history: bool = False) -> DataFrame:
-    """Second search on the prepared table (80/20 holdout, imputing pipelines, tuning).
+                       out_dir: str | None = None, history: bool = False, seconds: float | None = None) -> DataFrame:
+    """Second search on the prepared table (80/20 holdout, imputing pipelines, tuning), for ``seconds`` at most.
 
     Writes the MAE/R2 report, and the search history as JSON when ``history``.
     """
-    path, res = _search_prepared(spark, data_dir, seed, out_dir)
+    path, res = _search_prepared(spark, data_dir, seed, out_dir, seconds)
     write_table(res["report"], f"{path}/report")
     if history:
         res["history"].write.mode("overwrite").json(f"{path}/history")
     return res["predictions"]
 
 
+def search_delay_model_report(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, seconds: float = 600) -> DataFrame:
+    """The second search's MAE and R2 on its holdout, to two decimals, beside those of predicting the mean."""
+    _, res = _search_prepared(spark, data_dir, seed, None, seconds)
+    return res["report"].select("n_train", F.col("n").alias("n_holdout"), "mae", "r2", "baseline_mae")
+
+
 def search_history(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                    out_dir: str | None = None) -> DataFrame:
     """The second search's evaluated candidates, written as JSON and returned."""
@@ -492,31 +533,57 @@ def search_history(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
     return spark.read.schema(res["history"].schema).json(f"{path}/history")
 
 
+def _blend(spark, data_dir, seed):
+    train, test, result = _search(spark, data_dir, seed)
+    scored = forecast.out_of_fold_all(train, result.all_fold_models).select("flight_id", "Arr_Delay", "candidate_predictions").persist()
+    return train, test, result, scored, forecast.blend_weights(scored)
+
+
 def model_blend(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Inverse-MSE blend of every candidate's out-of-fold predictions.
+    """Least-squares blend of every candidate's out-of-fold predictions.
 
     One row per candidate with its out-of-fold MSE and weight, plus a
     ``blend`` row with the blended predictor's out-of-fold MSE.
     """
-    train, _, result = _search(spark, data_dir, seed)
-    scored = None
-    for name, models in result.all_fold_models.items():
-        part = ml.out_of_fold(train, models).select("flight_id", "Arr_Delay",
-                                                    F.col("oof_prediction").alias(f"p_{name}"))
-        scored = part if scored is None else scored.join(part.drop("Arr_Delay"), "flight_id")
+    _, _, result, scored, weights = _blend(spark, data_dir, seed)
     names = list(result.all_fold_models)
-    errs = scored.agg(*[F.avg((F.col("Arr_Delay") - F.col(f"p_{n}")) ** 2).alias(n) for n in names]).first()
-    # Candidates without any error share the whole weight.
-    perfect = any(not errs[n] for n in names)
-    inv = {n: float(not errs[n]) if perfect else 1.0 / errs[n] for n in names}
-    total = sum(inv.values()) or 1.0
-    weights = {n: inv[n] / total for n in names}
-    blend = sum(F.lit(weights[n]) * F.col(f"p_{n}") for n in names)
-    blend_mse = scored.agg(F.avg((F.col("Arr_Delay") - blend) ** 2)).first()[0]
-    rows = [(n, weights[n], float(errs[n])) for n in names] + [("blend", 1.0, float(blend_mse))]
+    predictions = [F.col("candidate_predictions")[i] for i in range(len(names))] + [F.col("prediction")]
+    errors = forecast.blended(scored, weights).agg(*[F.avg((F.col("Arr_Delay") - p) ** 2) for p in predictions]).first()
+    rows = list(zip([*names, "blend"], [*weights.tolist(), 1.0], map(float, errors)))
     return spark.createDataFrame(rows, "candidate string, weight double, oof_mse double")
 
 
+def blended_holdout_scoring(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Test rows scored by one predictor blended from all candidates, each refitted on all training rows."""
+    train, test, result, _, weights = _blend(spark, data_dir, seed)
+    models = {c.name: ml.fit(train, c, seed) for c in SEARCH_CANDIDATES if c.name in result.all_fold_models}
+    return forecast.blended(forecast.predict_all(models, test), weights).select(
+        "flight_id", "Arr_Delay", "candidate_predictions", "weights", "prediction")
+
+
+def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of predicting each month's delays with a model fitted on earlier months only."""
+    checkpoint_root(spark)
+    features = feat.hub_day_features(_flights(spark, data_dir, feat.FEATURE_INPUT_COLUMNS), _weather(spark, data_dir),
+                                     keep=feat.AIRCRAFT_DAY_COLUMNS + ["Arr_Delay"])
+    return forecast.monthly_backtest(ml.learning_rows(features).checkpoint())
+
+
+def predict_unreported_delays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predicted delay of every ATL departure whose arrival delay is not reported.
+
+    Writes the fitted model and its check on known flights under ``out_dir``.
+    """
+    path = out_dir or scratch_path(spark, "unreported-delays")
+    checkpoint_root(spark)
+    flights = _flights(spark, data_dir, [*feat.FEATURE_INPUT_COLUMNS, *forecast.TEXT_FEATURES])
+    features = feat.hub_day_features(flights, _weather(spark, data_dir), keep=list(dict.fromkeys(
+        [*feat.AIRCRAFT_DAY_COLUMNS, "Dep_Airport", "Arr_Delay", *forecast.TEXT_FEATURES]))).checkpoint()
+    predictions, check = forecast.predict_unreported(features, f"{path}/model")
+    write_table(check, f"{path}/check")
+    return predictions.select("flight_id", "FlightDate", "Dep_Airport", "Tail_Number", "Flight_Order", "Predicted_Arr_Delay")
+
+
 def out_of_fold_target_encoding(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Tail_Number encoded by smoothed target means fitted outside each row's fold."""
     table = _learning_table(spark, data_dir, seed)

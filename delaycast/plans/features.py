@@ -57,6 +57,20 @@ def with_previous_delay(flights: DataFrame) -> DataFrame:
         .drop("_prev_delay")
 
 
+def incoming_flight_mismatch(flights: DataFrame) -> DataFrame:
+    """Flights whose aircraft last landed at another airport than they leave from.
+
+    The whole previous flight is carried along the aircraft's sequence, so one with an
+    unknown airport is never skipped; it only leaves nothing to compare.
+    """
+    df = with_daypart_order(flights).withColumn("_own", F.struct("flight_id", DAY, "Arr_Airport", "Arr_Delay"))
+    df = add_sequence_columns(df, TAIL, DAY, WITHIN_DAY_ORDER, value="_own", previous_col="_previous")
+    return df.filter(F.col("_previous.Arr_Airport") != F.col("Dep_Airport")).select(
+        "flight_id", TAIL, DAY, "Dep_Airport", F.col("_previous.flight_id").alias("previous_flight_id"),
+        F.col(f"_previous.{DAY}").alias(f"previous_{DAY}"), F.col("_previous.Arr_Airport").alias("previous_Arr_Airport"),
+        F.coalesce("_previous.Arr_Delay", F.lit(0.0)).alias("Delay_LastAircraft"))
+
+
 def clip_target(df: DataFrame, col: str = "Arr_Delay") -> DataFrame:
     return df.withColumn(col, clip(col, *TARGET_RANGE))
 

@@ -14,8 +14,9 @@ statistics per partition. The driver only orchestrates the trials.
 from __future__ import annotations
 
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
-from threading import Lock
+from threading import Event, Lock, Thread
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -121,17 +122,56 @@ class Budget:
     started: float = field(default_factory=time.time)
     used: int = 0
 
+    def late(self) -> bool:
+        return self.seconds is not None and time.time() - self.started > self.seconds
+
     def allows(self) -> bool:
-        if self.max_trials is not None and self.used >= self.max_trials:
-            return False
-        if self.seconds is not None and time.time() - self.started > self.seconds:
-            return False
-        return True
+        return not self.late() and (self.max_trials is None or self.used < self.max_trials)
 
     def spend(self) -> None:
         self.used += 1
 
 
+def run_trials(spark: SparkSession, budget: Budget, trials: list, run, parallelism: int = 4) -> list[tuple]:
+    """(trial, ``run(trial)``) of every trial that ends within the budget, in order.
+
+    Trials are distributed Spark jobs; a few run side by side. None starts once the
+    budget is spent, and the jobs of those still running at the deadline are cancelled.
+    """
+    context, tag = spark.sparkContext, f"trials-{uuid.uuid4().hex}"
+    turn, done = Lock(), Event()
+
+    def one(trial):
+        with turn:
+            if not budget.allows():
+                return None
+            budget.spend()
+        context.addJobTag(tag)
+        try:
+            return trial, run(trial)
+        except Exception:
+            if budget.late():
+                return None
+            raise
+        finally:
+            context.removeJobTag(tag)
+
+    def watch():
+        # A trial is a chain of jobs, so cancelling goes on until all have ended.
+        while not done.wait(0.5):
+            if budget.late():
+                context.cancelJobsWithTag(tag)
+
+    watcher = Thread(target=watch, daemon=True)
+    if budget.seconds is not None:
+        watcher.start()
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            return [r for r in pool.map(one, trials) if r]
+    finally:
+        done.set()
+
+
 @dataclass
 class SearchResult:
     trials: DataFrame
@@ -148,26 +188,20 @@ def cross_validate(spark: SparkSession, train: DataFrame, candidates: list[Candi
     ``train`` carries a ``fold`` column. Returns the trial table (candidate,
     fold, n_val, mse, chosen) and the chosen candidate's fold models, kept
     for out-of-fold scoring. Up to ``parallelism`` fits run at once (each is
-    its own distributed Spark job); the budget is checked before each fit.
+    its own distributed Spark job). A candidate counts if all its folds were fitted
+    within the budget.
     A candidate's validation errors are summed in one aggregation over the
     union of its fold predictions.
     """
     budget = budget or Budget()
     train = train.persist()
     rows, models = [], {}
+    trials = [(cand, f) for cand in candidates for f in range(k)]
+    fitted = run_trials(spark, budget, trials, lambda t: fit(train.filter(F.col("fold") != t[1]), t[0], seed, features), parallelism)
     for cand in candidates:
-        folds = []
-        for f in range(k):
-            if not budget.allows():
-                break
-            budget.spend()
-            folds.append(f)
-        if len(folds) < k:
-            break
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            fitted = list(pool.map(lambda f: fit(train.filter(F.col("fold") != f), cand, seed, features),
-                                   folds))
-        cand_models = dict(zip(folds, fitted))
+        cand_models = {f: model for (c, f), model in fitted if c is cand}
+        if len(cand_models) < k:
+            continue
         union = None
         for f, model in cand_models.items():
             part = predict(model, train.filter(F.col("fold") == f))
@@ -269,20 +303,8 @@ def tune(spark: SparkSession, train: DataFrame, family: str, grid: list[dict], s
     staged = staged.persist()
     fit_rows, val_rows = staged.filter(~F.col("_val")), staged.filter(F.col("_val"))
     trials = [(i, Candidate(family, params)) for i, params in enumerate(grid, start=1)]
-    turn = Lock()
-
-    def run(trial):
-        i, cand = trial
-        with turn:  # asked just before each fit, so a deadline stops those that have not begun
-            if not budget.allows():
-                return None
-            budget.spend()
-        model = fit(fit_rows, cand, seed, features, prefix)
-        return i, cand.describe(), mse(predict(model, val_rows))
-
-    # Trials are independent fits; a few run at once, each a distributed job.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        results = [r for r in pool.map(run, trials) if r]
+    tried = run_trials(spark, budget, trials, lambda t: mse(predict(fit(fit_rows, t[1], seed, features, prefix), val_rows)))
+    results = [(i, cand.describe(), error) for (i, cand), error in tried]
     if not results:
         raise RuntimeError("the budget allowed no tuning trial")
     best = min(results, key=lambda r: (r[2], r[0]))[0]
@@ -385,6 +407,7 @@ def train_on_prepared(spark: SparkSession, prepared: DataFrame, seed: int, folds
     Returns a dict of DataFrames: ``answers`` (holdout rows with the floored,
     rounded prediction), ``metrics``, ``importance``, ``trials``, ``guard``.
     """
+    budget = budget or Budget()
     complete = prepared.dropna(how="any")
     roles = feature_roles(complete)
     inputs, feats = model_inputs(complete, roles)
@@ -392,7 +415,8 @@ def train_on_prepared(spark: SparkSession, prepared: DataFrame, seed: int, folds
     train = add_folds(table.filter(~F.col("is_test")), folds, seed)
     test = table.filter(F.col("is_test"))
     result = cross_validate(spark, train, candidates, folds, seed, budget, feats)
-    model = fit(train, result.chosen, seed, feats)
+    # Once the budget is spent, no further fit starts: a fold's model scores the holdout.
+    model = fit(train, result.chosen, seed, feats) if budget.allows() else result.fold_models[0]
     oof = out_of_fold(train, result.fold_models)
     hold = predict(model, test)
     guard = mt.missing_guard(hold, LABEL, "prediction")
@@ -404,7 +428,9 @@ def train_on_prepared(spark: SparkSession, prepared: DataFrame, seed: int, folds
         hold.select(F.lit("holdout").alias("split"), LABEL, F.col("prediction").alias("p")))
     out["metrics"] = raw.crossJoin(
         mt.rmsle(logs, LABEL, "p", ["split"]).groupBy().pivot("split", ["oof", "holdout"])
-        .agg(F.first("rmsle").alias("rmsle"), F.first("rmsle_expm1").alias("rmsle_expm1")))
+        .agg(F.first("rmsle").alias("rmsle"), F.first("rmsle_expm1").alias("rmsle_expm1"))).crossJoin(
+        train.agg(F.count("*").alias("n_train"), F.avg(LABEL).alias("_mean")).crossJoin(hold.select(F.col(LABEL).alias("_y")))
+        .groupBy("n_train").agg(F.avg(F.abs(F.col("_y") - F.col("_mean"))).alias("baseline_mae")))
     out["importance"] = permutation_importance(model, test, seed, feats)
     out["answers"] = reports.answer_rows(hold)
     return out
@@ -436,27 +462,34 @@ def search_on_prepared(spark: SparkSession, prepared: DataFrame, seed: int = 42,
         return [Imputer(inputCols=feats, outputCols=filled, strategy="median")]
 
     budget = budget or Budget()
-    history = []
     staged = train.withColumn("_val", seeded_uniform(seed, "validation", KEY) < F.lit(0.2)).persist()
     fit_rows, val_rows = staged.filter(~F.col("_val")), staged.filter(F.col("_val"))
-    for family in SEARCH_FAMILIES:
-        if not budget.allows():
-            break
-        cand = Candidate(family)
-        model = fit(fit_rows, cand, seed, filled, imputer())
-        budget.spend()
-        history.append(("search", family, cand.describe(), mse(predict(model, val_rows))))
-    best_family, params = min(history, key=lambda h: h[3])[1], {}
+
+    def searched(family: str) -> tuple[PipelineModel, float]:
+        model = fit(fit_rows, Candidate(family), seed, filled, imputer())
+        return model, mse(predict(model, val_rows))
+
+    found = run_trials(spark, budget, SEARCH_FAMILIES, searched)
+    if not found:
+        raise RuntimeError("the budget allowed no search trial")
+    history = [("search", family, Candidate(family).describe(), error) for family, (_, error) in found]
+    best_family, (final, _) = min(found, key=lambda r: r[1][1])
+    params = {}
     if budget.allows():
         # The winner's own settings come first, so tuning never ends with a worse model.
         grid = [{}, *default_grid(best_family)]
         for r in tune(spark, train, best_family, grid, seed, budget, features=filled, prefix=imputer()).collect():
             history.append(("tune", best_family, r["settings"], r["val_mse"]))
             params = grid[r["trial"] - 1] if r["chosen"] else params
-    final = fit(train, Candidate(best_family, params), seed, filled, imputer())
+    # Once the budget is spent, the best model so far scores the holdout.
+    if budget.allows():
+        final = fit(train, Candidate(best_family, params), seed, filled, imputer())
     preds = predict(final, test).select(KEY, LABEL, "prediction")
+    learned = train.agg(F.count("*").alias("n_train"), F.avg(LABEL).alias("mean"))
+    counts = learned.crossJoin(preds.select(LABEL)).groupBy("n_train").agg(F.avg(F.abs(F.col(LABEL) - F.col("mean"))).alias("baseline_mae"))
     report = mt.regression_metrics(preds, LABEL, "prediction").select(
         F.round("mae", 2).alias("mae"), F.round("r2", 2).alias("r2"), "n")
+    report = report.crossJoin(counts.select("n_train", F.round("baseline_mae", 2).alias("baseline_mae")))
     hist = spark.createDataFrame(history, "stage string, family string, settings string, val_mse double")
     return {"predictions": preds, "history": hist, "report": report}
 
