@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,40 +75,40 @@ class Model:
         return 1 - np.exp(-total), offending
 
 
-def fit(rows: pd.DataFrame) -> Model:
+def fit(rows: pa.Table) -> Model:
     """Fits sentence weights to document labels.
 
     ``rows`` holds ``toxic``, ``sentences`` and the bytes of ``sentence`` and ``feature``.
     With one class only, every sentence scores next to nothing or next to one.
     """
-    toxic = rows["toxic"].to_numpy(np.float64)
+    toxic = rows["toxic"].to_numpy().astype(np.float64)
     if not 0 < toxic.sum() < len(toxic):
         return Model({}, 20.0 if len(toxic) and toxic.all() else -20.0)
-    found = [np.frombuffer(b, "<u4") for b in rows["feature"]]
-
-    # Features tied to the label, by the documents that have them.
-    each = [np.unique(f) for f in found]
-    names, total = np.unique(np.concatenate(each), return_counts=True)
-    seen, times = np.unique(np.concatenate([f for f, t in zip(each, toxic) if t]), return_counts=True)
-    hits = np.zeros(len(names))
-    hits[np.searchsorted(names, seen)] = times
-    del each
-    rate = toxic.mean()
-    share = np.clip(hits / total, 1e-9, 1 - 1e-9)
-    ratio = 2 * (hits * np.log(share / rate) + (total - hits) * np.log((1 - share) / (1 - rate)))
-    chosen = (ratio >= LEAST_RATIO) & (hits >= LEAST_DOCUMENTS) & (share > rate)
-    known = names[chosen]
+    found = [np.frombuffer(b.as_buffer(), "<u4") for b in rows["feature"]]
+
+    # Features tied to the label, by the documents that have them; an eighth of all features at a time, to spare memory.
+    rate, known = toxic.mean(), []
+    for part in range(8):
+        each = [np.unique(f[f >> 29 == part]) for f in found]
+        names, total = np.unique(np.concatenate(each), return_counts=True)
+        seen, times = np.unique(np.concatenate([f for f, t in zip(each, toxic) if t]), return_counts=True)
+        hits = np.zeros(len(names))
+        hits[np.searchsorted(names, seen)] = times
+        share = np.clip(hits / total, 1e-9, 1 - 1e-9)
+        ratio = 2 * (hits * np.log(share / rate) + (total - hits) * np.log((1 - share) / (1 - rate)))
+        known.append(names[(ratio >= LEAST_RATIO) & (hits >= LEAST_DOCUMENTS) & (share > rate)])
+    known = np.concatenate(known)
     # Only their occurrences are kept, document by document, as all of them take much memory.
     kept = [np.flatnonzero(np.isin(f, known)) for f in found]
     column = np.searchsorted(known, np.concatenate([f[k] for f, k in zip(found, kept)]))
     doc = np.repeat(np.arange(len(rows)), [len(k) for k in kept])
-    sentence = np.concatenate([np.frombuffer(b, "<i4")[k] for b, k in zip(rows["sentence"], kept)])
+    sentence = np.concatenate([np.frombuffer(b.as_buffer(), "<i4")[k] for b, k in zip(rows["sentence"], kept)])
     spots, row = np.unique(doc * (1 << 32) + sentence, return_inverse=True)
     owner = spots >> 32
-    plain = rows["sentences"].to_numpy(np.float64) - np.bincount(owner, minlength=len(rows))
+    plain = rows["sentences"].to_numpy().astype(np.float64) - np.bincount(owner, minlength=len(rows))
 
     # Adam on the noisy-or likelihood: a document's score is 1 - exp(-sum of softplus(z) over its sentences).
-    w = np.zeros(chosen.sum() + 1)
+    w = np.zeros(len(known) + 1)
     w[-1] = -6.0
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, STEPS + 1):
@@ -150,7 +149,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                  pa.array([s.tobytes() for _, s, _ in found], pa.binary()), pa.array([f.tobytes() for _, _, f in found], pa.binary())],
                 ["toxic", "sentences", "sentence", "feature"])
 
-    return fit(source.mapInArrow(run, "toxic int, sentences int, sentence binary, feature binary").toPandas())
+    return fit(source.mapInArrow(run, "toxic int, sentences int, sentence binary, feature binary").toArrow())
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
