@@ -46,6 +46,10 @@ class Vocabulary:
 
     def __init__(self, text: str):
         spec = json.loads(text)
+        split = spec.get("pre_tokenizer") or {}
+        if (spec["model"].get("type", "BPE") != "BPE" or spec.get("normalizer") or split.get("type") != "ByteLevel"
+                or split.get("add_prefix_space") or not split.get("use_regex", True)):
+            raise ValueError("only byte-level BPE files without normalizer and with the standard text splitting are supported")
         vocab, to_byte = spec["model"]["vocab"], byte_symbols()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         size = max([*vocab.values(), *self.special.values()]) + 1

@@ -1,8 +1,10 @@
 """Finds test items of benchmarks that leaked into training text, edited copies included.
 
-Word n-grams of the items seed the search. All of an item's n-grams count, as an
-edited copy may keep only those that are common in the corpus. Each seeded
-passage is then aligned with its item by Smith-Waterman over words.
+Rare n-grams that a passage shares with an item seed the search; n-grams that are
+common in the corpus count where two of them meet. Besides four neighbouring words,
+four words around a gap are a seed, so that copies with every third or fourth word
+changed, added or left out have some too. Each seeded passage is then aligned with
+its item by Smith-Waterman over words.
 """
 
 from __future__ import annotations
@@ -15,19 +17,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.llm.batches import SMALL_SLICE_BYTES, slices
-from delaycast.llm.shingles import BY_PUNCTUATION, Powers, gram_hashes, word_hashes
+from delaycast.llm.repeated_passages import FILTER_BITS, bitmap, marked
+from delaycast.llm.shingles import BASE, BY_PUNCTUATION, Powers, mixed, word_hashes
 
 GRAM = 4
+#: Places of a seed's words. A gap in the text meets none in the item where a word was added, and the reverse where one is missing.
+SHAPES = ((0, 1, 2, 3), (0, 1, 3, 4))
+#: Passages up to which a seed is rare enough to pair them with its items by itself.
+RARE = 100
+#: Items of at most this many seeds need no second one, as an edited copy may keep just one.
+FEW_SEEDS = 8
 #: Matching words weigh 2, and a replaced, missing or added word costs 1.
 MATCH, MISS, GAP = 2, -1, 1
 #: Share of an item's best possible alignment score from which a document counts as contaminated.
 LEAST_SCORE = 0.4
-#: The items' n-grams mark slots of a bitmap of fixed size; what passes it is joined exactly.
-SLOTS = 1 << 22
+
+
+def seed_hashes(words: np.ndarray, size: int) -> list[tuple[int, np.ndarray]]:
+    """For each shape of seeds of ``size`` words: the words it spans, and its hash from each place on."""
+    out = []
+    for shape in SHAPES if size == GRAM else (tuple(range(size)),):
+        total = np.full(max(0, len(words) - shape[-1]), size, np.uint64)
+        for i in shape:
+            total = mixed(total * BASE + words[i:i + len(total)])
+        out.append((shape[-1] + 1, total))
+    return out
 
 
 def item_grams(items: DataFrame) -> DataFrame:
-    """Each item's words and n-grams; an item of fewer than ``GRAM`` words is one n-gram."""
+    """Each item's words and seeds; an item of fewer than ``GRAM`` words is one seed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for part in slices(batches, "text", SMALL_SLICE_BYTES):
@@ -36,28 +54,26 @@ def item_grams(items: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 part.column("item"), pa.array([w.tobytes() for w in own], pa.binary()),
                 pa.array([min(GRAM, len(w)) for w in own], pa.int32()),
-                pa.array([gram_hashes(w, min(GRAM, len(w))).view(np.int64).tolist() if len(w) else [] for w in own], pa.list_(pa.int64())),
+                pa.array([np.concatenate([h for _, h in seed_hashes(w, min(GRAM, len(w)))]).view(np.int64).tolist() if len(w) else [] for w in own],
+                         pa.list_(pa.int64())),
             ], ["item", "item_words", "size", "grams"])
 
     kind = items.schema["item"].dataType.simpleString()
     return items.mapInArrow(run, f"item {kind}, item_words binary, size int, grams array<long>")
 
 
-def seeded_passages(docs: DataFrame, marked: np.ndarray, sizes: list[int], reach: int) -> DataFrame:
-    """Passages around marked n-grams: ``reach`` words to both sides, joined where they overlap."""
-    packed = np.packbits(marked)
-
+def seeded_passages(docs: DataFrame, slots: np.ndarray, sizes: list[int], reach: int) -> DataFrame:
+    """Passages around seeds marked in the bitmap: ``reach`` words to both sides, joined where they overlap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, slots = Powers(), np.unpackbits(packed).view(bool)
+        powers = Powers()
         for part in slices(batches, "text", SMALL_SLICE_BYTES):
             words, at = word_hashes(part.column("text"), BY_PUNCTUATION, powers)
             rows = []
             hits = []
-            for size in sizes:
-                grams = gram_hashes(words, size)
-                place = np.flatnonzero(slots[grams & np.uint64(SLOTS - 1)])
+            for span, grams in (shape for size in sizes for shape in seed_hashes(words, size)):
+                place = np.flatnonzero(marked(slots, (grams & np.uint64(FILTER_BITS - 1)).astype(np.int64)))
                 doc = np.searchsorted(at, place, "right") - 1
-                whole = place + size <= at[doc + 1]
+                whole = place + span <= at[doc + 1]
                 hits += zip(doc[whole].tolist(), place[whole].tolist(), grams[place[whole]].view(np.int64).tolist())
             for doc, place, gram in sorted(hits):
                 a, b = max(at[doc], place - reach), min(at[doc + 1], place + reach + GRAM)
@@ -101,17 +117,20 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     grams = item_grams(items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).distinct()).filter("size > 0")
-    seeds = grams.select("item", "size", F.explode(F.array_distinct("grams")).alias("gram"))
-    marked = np.zeros(SLOTS, bool)
-    slots = seeds.select(F.col("gram").bitwiseAND(SLOTS - 1).alias("slot")).distinct()  # SLOTS values at most
-    marked[[r.slot for r in slots.toLocalIterator()]] = True
+    distinct = F.array_distinct("grams")
+    seeds = grams.select("item", F.explode(distinct).alias("gram"), (F.size(distinct) <= FEW_SEEDS).alias("alone"))
+    # A bitmap of fixed size; what passes it is joined exactly.
+    slots = bitmap(seeds.select(F.col("gram").bitwiseAND(FILTER_BITS - 1).alias("slot")))
     bounds = grams.agg(F.collect_set("size"), F.max(F.length("item_words") / 8)).first()
 
-    passages = seeded_passages(docs, marked, sorted(bounds[0]), int(bounds[1] or 0))
+    passages = seeded_passages(docs, slots, sorted(bounds[0]), int(bounds[1] or 0))
     # The search runs once: its few passages are stored, which also cuts lineage.
     passages = passages.withColumn("passage", F.xxhash64("doc", "first_word", "words")).checkpoint()
     found = passages.select("doc", "passage", F.explode("grams").alias("gram"))
-    pairs = found.join(seeds.select("item", "gram"), "gram").select("doc", "passage", "item").distinct()
+    known = seeds.join(found.groupBy("gram").agg(F.count("*").alias("passages")), "gram")
+    pairs = (found.join(known, "gram").groupBy("doc", "passage", "item")
+             .agg(F.min("passages").alias("rarest"), F.min("gram").alias("low"), F.max("gram").alias("high"), F.first("alone").alias("alone"))
+             .filter((F.col("rarest") <= RARE) | (F.col("low") < F.col("high")) | F.col("alone")).select("doc", "passage", "item"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -28,6 +28,8 @@ DROPPED = {"script", "style", "noscript", "template", "iframe", "object", "svg",
 BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset",
           "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p",
           "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul", *DROPPED}
+#: Elements that may stand in a head; any other starts the body, as ``</head>`` may be left out.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Words in class, id or role that mark page furniture.
 FURNITURE = re.compile(
@@ -47,7 +49,8 @@ class Lines(HTMLParser):
 
     def __init__(self, spared: tuple[int, ...] = ()):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []  # text, characters outside links, number of the outermost article element or 0
+        # Text, characters outside links, number of the outermost article or main element or 0, the same for article elements alone.
+        self.lines: list[tuple[str, int, int, int]] = []
         self.text: list[str] = []
         self.unlinked = 0
         self.open: list[tuple[str, bool, int]] = []  # element, whether it is dropped, its number
@@ -55,14 +58,21 @@ class Lines(HTMLParser):
         #: Characters of each article element that its own marks or those around it drop, by the numbers of it and the marked ones.
         self.hidden: Counter[tuple[int, ...]] = Counter()
         self.dropped = self.links = self.articles = self.seen = 0
+        self.entries: list[int] = []  # numbers of the open article elements
 
     def flush(self) -> None:
         line = SPACE.sub(" ", "".join(self.text)).strip()
         if line:
-            self.lines.append((line, self.unlinked, self.seen if self.articles else 0))
+            self.lines.append((line, self.unlinked, self.seen if self.articles else 0, self.entries[0] if self.entries else 0))
         self.text, self.unlinked = [], 0
 
+    def close_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self.close_head()
         if tag in BLOCKS:
             self.flush()
         elif tag == "br":
@@ -79,6 +89,8 @@ class Lines(HTMLParser):
         if tag in ARTICLE and not drop:
             self.seen += not self.articles
             self.articles += 1
+            if tag == "article":
+                self.entries.append(self.elements)
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
@@ -86,14 +98,18 @@ class Lines(HTMLParser):
         if all(tag != name for name, _, _ in self.open):
             return
         while True:  # elements left open inside end with it
-            name, drop, _ = self.open.pop()
+            name, drop, number = self.open.pop()
             self.dropped -= drop
             self.links -= name == "a"
             self.articles -= name in ARTICLE and not drop
+            if self.entries and self.entries[-1] == number:
+                self.entries.pop()
             if name == tag:
                 return
 
     def handle_data(self, data):
+        if not data.isspace():
+            self.close_head()
         if not self.dropped:
             self.text.append(data)
             if not self.links:
@@ -114,14 +130,15 @@ def parsed(html: str, spared: tuple[int, ...] = ()) -> Lines:
     return page
 
 
-def story(lines: list[tuple[str, int, int]]) -> list[str]:
+def story(lines: list[tuple[str, int, int, int]]) -> list[str]:
     """Lines from the first surge of the block distribution to its last dive; the densest run if none is long enough.
 
     Article elements correct these borders: if they hold the story, it is all that
-    is inside them; if it lies outside, those before and after it are teasers.
+    is inside them, but for those much shorter than the longest, which are teasers;
+    if it lies outside, those before and after it are teasers.
     """
     # Blocks that are mostly links count as empty.
-    lengths = [len(text) if 2 * unlinked >= len(text) else 0 for text, unlinked, _ in lines]
+    lengths = [len(text) if 2 * unlinked >= len(text) else 0 for text, unlinked, *_ in lines]
     sums = [sum(lengths[i:i + WINDOW]) for i in range(len(lengths))]
     runs, start = [], None
     for i in range(len(lines) + 1):
@@ -137,7 +154,11 @@ def story(lines: list[tuple[str, int, int]]) -> list[str]:
     for article, part in groupby(kept, lambda i: lines[i][2]):
         longest[article > 0] = max(longest[article > 0], sum(lengths[i] for i in part))
     if TEASERS * longest[True] >= longest[False]:
-        return [text for text, _, article in lines if article]
+        entries = Counter()
+        for size, (_, _, article, entry) in zip(lengths, lines):
+            entries[entry] += size if article else 0
+        least = max(entries.values(), default=0) / TEASERS
+        return [text for text, _, article, entry in lines if article and (not entry or entries[entry] >= least)]
     outside = [i for i in kept if not lines[i][2]]
     return [lines[i][0] for i in kept if outside[0] <= i <= outside[-1]]
 
@@ -151,7 +172,7 @@ def main_text(html: str) -> str:
     page = parsed(html)
     while page.hidden:
         (_, *marked), size = page.hidden.most_common(1)[0]
-        if size <= sum(len(text) for text, _, _ in page.lines):
+        if size <= sum(len(text) for text, *_ in page.lines):
             break
         page = parsed(html, (*page.spared, *marked))
     return "\n".join(story(page.lines))

@@ -19,11 +19,15 @@ from delaycast.session import scratch_path
 
 #: Vectors per shard. Larger shards mean fewer visits for each query; one graph must fit in a task.
 SHARD_ROWS = 16_384
-QUERY_BLOCK = 256
+#: Queries that visit a shard together, as each visit carries the shard's graph, and those searched at once.
+QUERY_BLOCK = 4096
+SEARCHED = 256
 #: Links per vector on upper levels; level 0 has twice as many.
 LINKS = 16
 CANDIDATES = 48
 BEAM = 160
+#: The beam is this many times wider where lengths differ, as the nearest by inner product then lie further apart.
+UNEVEN = 5
 EXPANDED = 4
 
 
@@ -71,8 +75,18 @@ def link(vectors: np.ndarray, links: int) -> np.ndarray:
     return out
 
 
+def evened(vectors: np.ndarray) -> np.ndarray:
+    """Vectors with one more coordinate that gives all the same length.
+
+    Queries have 0 there, so inner products stay as they are while their order becomes that of the angles.
+    """
+    squares = np.einsum("ij,ij->i", vectors, vectors)
+    return np.column_stack([vectors, np.sqrt(squares.max() - squares)])
+
+
 def build(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Levels from 0 up, each as the places of its vectors and their neighbour array."""
+    vectors = evened(vectors)
     order = np.random.default_rng(len(vectors)).permutation(len(vectors)).astype(np.int32)
     levels, nodes = [], np.arange(len(vectors), dtype=np.int32)
     while True:
@@ -100,7 +114,8 @@ def search(vectors: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]], que
             if not better.any():
                 break
             here, best = np.where(better, around[row, top], here), np.where(better, found[row, top], best)
-    near, width = levels[0][1], max(BEAM, 2 * k)
+    lengths = np.linalg.norm(vectors, axis=1)
+    near, width = levels[0][1], max(BEAM, 2 * k) * (UNEVEN if lengths.min() < 0.99 * lengths.max() else 1)
     beam, scores = np.full((len(queries), width), -1), np.full((len(queries), width), -np.inf)
     beam[:, 0], scores[:, 0] = here, best
     done = np.zeros(beam.shape, bool)
@@ -181,9 +196,9 @@ def nearest(table: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", vec
                 nodes = [np.frombuffer(x, np.int32) for x in visit.column("nodes")[0].as_py()]
                 levels = [(n, np.frombuffer(x, np.int32).reshape(len(n), -1)) for n, x in zip(nodes, visit.column("links")[0].as_py())]
                 asking = np.array([q["vector"] for q in queries])
-                places, scores = search(vectors, levels, asking, k)
+                parts = [search(vectors, levels, asking[a:a + SEARCHED], k) for a in range(0, len(asking), SEARCHED)]
                 ids, out = visit.column("ids")[0].as_py(), []
-                for q, own, near in zip(queries, places.tolist(), scores):
+                for q, own, near in zip(queries, (p.tolist() for places, _ in parts for p in places), (s for _, scores in parts for s in scores)):
                     # The score is summed anew in one fixed order, so equal vectors tie exactly.
                     own = own[:np.isfinite(near).sum()]
                     exact = (vectors[own] * np.array(q["vector"])).sum(1).tolist()

@@ -12,16 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-#: No pattern may start or end inside a longer word or number.
-BEFORE, AFTER = r"(?<![\w.@+-])", r"(?![\w@]|[.-]\w)"
+#: No pattern may start or end inside a longer word or number; a clock time may follow a date.
+BEFORE, AFTER = r"(?<![\w.@+])(?<![\d.@+-]-)", r"(?:(?=T\d\d:\d\d)|(?![\w@]|[.-]\w))"
 PATTERNS = {
     "date": r"(?:19|20)\d\d-\d\d-\d\d|\d\d?[./]\d\d?[./](?:19|20)\d\d",
     "ssn": r"\d{3}-\d\d-\d{4}",
-    "card": r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}",
+    "card": r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5}",
     "address": r"\d{1,3}(?:\.\d{1,3}){3}",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}",
-    "iban": r"[A-Z]{2}\d\d(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
-    "email": r"[A-Za-z0-9_%][\w.%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "iban": r"[A-Z]{2}\d\d(?: ?[A-Z][A-Z\d]{3})?(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
+    "email": r"[\p{L}\p{N}_%][\p{L}\p{M}\p{N}_.%+-]*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "secret": r"AKIA[A-Z0-9]{16}|(?=[A-Fa-f]*\d)(?=\d*[A-Fa-f])[0-9A-Fa-f]{16,64}",
 }
 ANY = f"{BEFORE}(?:{'|'.join(PATTERNS.values())}){AFTER}"
@@ -58,7 +58,7 @@ def _permuted_digits(digits: Column, key: str, label: str) -> Column:
     size = F.length(digits)
     right = F.pow(F.lit(10), F.floor(size / 2)).cast("long")
     left = F.pow(F.lit(10), size - F.floor(size / 2)).cast("long")
-    return F.lpad(permuted(digits.cast("long"), left, right, key, label).cast("string"), size, "0")
+    return F.lpad(permuted(digits.try_cast("long"), left, right, key, label).cast("string"), size, "0")
 
 
 def _filled(template: Column, digits: Column) -> Column:
@@ -123,13 +123,14 @@ def _iban(value: Column, key: str) -> Column:
     """An account number keeps its country and bank; its check digits are computed anew."""
     plain = F.regexp_replace(value, " ", "")
     size = F.length(plain)
-    country = F.concat(*((F.ascii(F.substring(plain, i, 1)) - 55).cast("string") for i in (1, 2)))
-    rest = lambda digits: F.concat(digits, country).cast("decimal(38,0)")
+    # Letters count as two digits, from 10 for A on.
+    numbers = lambda text: F.array_join(F.transform(F.split(text, ""), lambda c: F.when(c.rlike("[A-Z]"), (F.ascii(c) - 55).cast("string")).otherwise(c)), "")
+    rest = lambda account: numbers(F.concat(account, F.substring(plain, 1, 2))).try_cast("decimal(38,0)") % 97
     account = F.substr(plain, F.lit(5), size - 4)
     body = F.concat(F.substr(account, F.lit(1), size - 14), _permuted_digits(F.substr(account, size - 13), key, "iban"))
     check = F.lpad((98 - (rest(body) * 100) % 97).cast("int").cast("string"), 2, "0")
     valid = (rest(account) * 100 + F.substring(plain, 3, 2).cast("int")) % 97 == 1
-    return F.when(size.between(15, 32) & valid, F.concat(F.substring(value, 1, 2), _filled(F.substr(value, F.lit(3)), F.concat(check, body))))
+    return F.when(size.between(15, 32) & valid, F.concat(F.substring(value, 1, 2), _filled(F.substr(value, F.lit(3)), _digits(F.concat(check, body)))))
 
 
 def _date(value: Column, key: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from delaycast.llm import bpe, content_sort, decontamination, main_text, neighbours, pseudonyms, repeated_passages, shingle_join, toxicity, url_filter, warc
 from delaycast.session import checkpoint_root, scratch_path
 
-#: Key of the pseudonyms; a deployment sets its own secret in DELAYCAST_PSEUDONYM_KEY.
-PSEUDONYM_KEY = os.environ.get("DELAYCAST_PSEUDONYM_KEY", "delaycast")
+#: Secret key of the pseudonyms. Unless DELAYCAST_PSEUDONYM_KEY sets one, each process draws its own, so only its own runs link.
+PSEUDONYM_KEY = os.environ.get("DELAYCAST_PSEUDONYM_KEY") or secrets.token_hex(16)
 #: Host, path and action of the site rules.
 SITE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
               ("net", "/es/", "block"), ("net", "/fr/", "block")]

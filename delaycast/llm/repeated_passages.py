@@ -92,7 +92,7 @@ def repeated_starts(data: np.ndarray, width: int, powers: Powers, valid: np.ndar
             bucket[~valid] = 0
 
 
-def _bitmap(slots: DataFrame) -> np.ndarray:
+def bitmap(slots: DataFrame) -> np.ndarray:
     """Bitmap of the column ``slot``: ``FILTER_BITS`` at most, whatever the corpus."""
     words = (slots.groupBy(F.floor(F.col("slot") / 32).alias("word"))
              .agg(F.bit_or(F.pow(F.lit(2), F.col("slot") % 32).cast("long")).alias("bits")).toPandas())
@@ -101,14 +101,14 @@ def _bitmap(slots: DataFrame) -> np.ndarray:
     return out
 
 
-def _marked(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+def marked(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (bits[slots >> 5] >> (slots & 31).astype(np.uint32) & np.uint32(1)).astype(bool)
 
 
 def _searched(batches: Iterator[pa.RecordBatch], copies: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Slices without texts that are later copies of others."""
     for part in slices(batches, "text", SMALL_SLICE_BYTES):
-        part = part.filter(pa.array(~_marked(copies, part.column("slot").to_numpy())))
+        part = part.filter(pa.array(~marked(copies, part.column("slot").to_numpy())))
         if part.num_rows:
             yield part
 
@@ -136,7 +136,7 @@ def _runs(docs: DataFrame, width: int, copies: np.ndarray, repeated: np.ndarray,
         for part in _searched(batches, copies):
             data, offsets = text_bytes(part.column("text"))
             first, last, anchor, covered = anchored_runs(data, offsets, width, powers)
-            keep = _marked(repeated, (anchor % np.uint64(FILTER_BITS)).astype(np.int64))
+            keep = marked(repeated, (anchor % np.uint64(FILTER_BITS)).astype(np.int64))
             first, last, anchor, covered = first[keep], last[keep], anchor[keep], covered[keep]
             _, one, group, size = np.unique(covered, return_index=True, return_inverse=True, return_counts=True)
             text = np.searchsorted(offsets, first, "right") - 1
@@ -148,7 +148,7 @@ def _runs(docs: DataFrame, width: int, copies: np.ndarray, repeated: np.ndarray,
             b = np.concatenate([last[sure][ends], last[one]]) + width
             own = np.concatenate([text[sure][joined], text[one]])
             raw = data.tobytes()
-            wide = [False] * len(joined) + _marked(mixed, (anchor[one] % np.uint64(FILTER_BITS)).astype(np.int64)).tolist()
+            wide = [False] * len(joined) + marked(mixed, (anchor[one] % np.uint64(FILTER_BITS)).astype(np.int64)).tolist()
             yield pa.RecordBatch.from_arrays([
                 part.column("id").take(pa.array(own)), part.column("key").take(pa.array(own)),
                 pa.array(a - offsets[own], pa.int64()), pa.array(b - offsets[own], pa.int64()),
@@ -231,12 +231,12 @@ def remove_repeated(docs: DataFrame, width: int = 200, id_col: str = "doc_id", t
     texts = spark.read.parquet(f"{folder}/texts")
     # Of equal texts one is searched for what it shares with others. A slot that other texts share is not marked:
     # searching a copy once more changes no result.
-    copies = _bitmap(texts.groupBy("slot").agg(F.min("later").alias("later")).filter("later"))
+    copies = bitmap(texts.groupBy("slot").agg(F.min("later").alias("later")).filter("later"))
 
     _anchors(docs, width, copies).filter("runs > 1").write.parquet(f"{folder}/anchors")
     anchors = spark.read.parquet(f"{folder}/anchors")
     slot = F.pmod("anchor", F.lit(FILTER_BITS)).alias("slot")
-    _runs(docs, width, copies, _bitmap(anchors.select(slot)), _bitmap(anchors.filter("mixed").select(slot))).write.parquet(f"{folder}/runs")
+    _runs(docs, width, copies, bitmap(anchors.select(slot)), bitmap(anchors.filter("mixed").select(slot))).write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
     gathered, certain = runs.filter("anchor is not null"), runs.filter("anchor is null").select("id", "key", "start", "end")
     # No single task gathers the runs of a very frequent anchor.

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.llm.batches import slices
+from delaycast.session import scratch_path
 
 #: Labelled rows that the model is fitted on at most, taken by a hash of their id.
 TRAINING_ROWS = 10_000
@@ -39,8 +40,8 @@ def features(word: str) -> tuple[int, ...]:
 
 def sentence_features(text: str) -> tuple[int, np.ndarray, np.ndarray]:
     """Number of sentences, then the distinct (sentence, feature) pairs."""
-    sentences = SENTENCE.findall(text.lower())
-    pairs = {(i, f) for i, s in enumerate(sentences) for w in WORD.findall(s) for f in features(w)}
+    sentences = SENTENCE.findall(text)
+    pairs = {(i, f) for i, s in enumerate(sentences) for w in WORD.findall(s.lower()) for f in features(w)}
     table = np.array(sorted(pairs), np.int64).reshape(-1, 2)
     return len(sentences), table[:, 0].astype("<i4"), table[:, 1].astype("<u4")
 
@@ -61,13 +62,12 @@ class Model:
 
     def score(self, text: str) -> tuple[float, list[dict]]:
         """Noisy-or of the sentence scores, and the sentences that are more likely toxic than not."""
-        lower = text.lower()
-        if not any(map(self.word, set(WORD.findall(lower)))):
-            sentences = max(1, len(SENTENCE.findall(lower)))
+        if not any(map(self.word, set(WORD.findall(text.lower())))):
+            sentences = max(1, len(SENTENCE.findall(text)))
             return 1 - np.exp(-sentences * np.logaddexp(0, self.bias)), []
         total, offending = 0.0, []
-        for m in SENTENCE.finditer(lower):
-            known = {f for w in WORD.findall(m[0]) if self.word(w) for f in features(w)} & self.weights.keys()
+        for m in SENTENCE.finditer(text):
+            known = {f for w in WORD.findall(m[0].lower()) if self.word(w) for f in features(w)} & self.weights.keys()
             z = self.bias + sum(self.weights[f] for f in known)
             total += np.logaddexp(0, z)
             if z >= 0:
@@ -75,34 +75,19 @@ class Model:
         return 1 - np.exp(-total), offending
 
 
-def fit(rows: pa.Table) -> Model:
-    """Fits sentence weights to document labels.
+def fit(rows: pa.Table, known: np.ndarray) -> Model:
+    """Fits sentence weights of the ``known`` features (sorted) to document labels.
 
-    ``rows`` holds ``toxic``, ``sentences`` and the bytes of ``sentence`` and ``feature``.
+    ``rows`` holds ``toxic``, ``sentences`` and the bytes of ``sentence`` and ``feature``, known features only.
     With one class only, every sentence scores next to nothing or next to one.
     """
     toxic = rows["toxic"].to_numpy().astype(np.float64)
     if not 0 < toxic.sum() < len(toxic):
         return Model({}, 20.0 if len(toxic) and toxic.all() else -20.0)
     found = [np.frombuffer(b.as_buffer(), "<u4") for b in rows["feature"]]
-
-    # Features tied to the label, by the documents that have them; an eighth of all features at a time, to spare memory.
-    rate, known = toxic.mean(), []
-    for part in range(8):
-        each = [np.unique(f[f >> 29 == part]) for f in found]
-        names, total = np.unique(np.concatenate(each), return_counts=True)
-        seen, times = np.unique(np.concatenate([f for f, t in zip(each, toxic) if t]), return_counts=True)
-        hits = np.zeros(len(names))
-        hits[np.searchsorted(names, seen)] = times
-        share = np.clip(hits / total, 1e-9, 1 - 1e-9)
-        ratio = 2 * (hits * np.log(share / rate) + (total - hits) * np.log((1 - share) / (1 - rate)))
-        known.append(names[(ratio >= LEAST_RATIO) & (hits >= LEAST_DOCUMENTS) & (share > rate)])
-    known = np.concatenate(known)
-    # Only their occurrences are kept, document by document, as all of them take much memory.
-    kept = [np.flatnonzero(np.isin(f, known)) for f in found]
-    column = np.searchsorted(known, np.concatenate([f[k] for f, k in zip(found, kept)]))
-    doc = np.repeat(np.arange(len(rows)), [len(k) for k in kept])
-    sentence = np.concatenate([np.frombuffer(b.as_buffer(), "<i4")[k] for b, k in zip(rows["sentence"], kept)])
+    column = np.searchsorted(known, np.concatenate(found))
+    doc = np.repeat(np.arange(len(rows)), [len(f) for f in found])
+    sentence = np.concatenate([np.frombuffer(b.as_buffer(), "<i4") for b in rows["sentence"]])
     spots, row = np.unique(doc * (1 << 32) + sentence, return_inverse=True)
     owner = spots >> 32
     plain = rows["sentences"].to_numpy().astype(np.float64) - np.bincount(owner, minlength=len(rows))
@@ -123,6 +108,28 @@ def fit(rows: pa.Table) -> Model:
     return Model(dict(zip(known.tolist(), w[:-1].tolist())), float(w[-1]))
 
 
+def tied_features(rows: DataFrame) -> np.ndarray:
+    """Features that are likelier in toxic documents, by a likelihood-ratio test over the documents that have them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            each = [np.unique(np.frombuffer(b.as_buffer(), "<u4")) for b in batch.column("feature")]
+            toxic = np.repeat(batch.column("toxic").to_numpy(), [len(f) for f in each])
+            names, place = np.unique(np.concatenate([np.zeros(0, np.uint32), *each]), return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), pa.array(np.bincount(place, minlength=len(names)).astype(np.int64)),
+                                              pa.array(np.bincount(place, toxic, len(names)).astype(np.int64))], ["feature", "total", "hits"])
+
+    counts = rows.select("toxic", "feature").mapInArrow(run, "feature long, total long, hits long").groupBy("feature").agg(
+        F.sum("total").alias("total"), F.sum("hits").alias("hits"))
+    rate = rows.agg(F.avg("toxic")).first()[0]
+    if not rate or rate == 1:
+        return np.zeros(0, np.uint32)
+    total, hits = F.col("total"), F.col("hits")
+    share = F.greatest(F.least(hits / total, F.lit(1 - 1e-9)), F.lit(1e-9))
+    ratio = 2 * (hits * F.log(share / rate) + (total - hits) * F.log((1 - share) / (1 - rate)))
+    known = counts.filter((hits >= LEAST_DOCUMENTS) & (share > rate) & (ratio >= LEAST_RATIO)).select("feature").toPandas()
+    return np.sort(known["feature"].to_numpy(np.int64).astype(np.uint32))
+
+
 def held_out(id_column):
     """Whether a row's label is kept from training: a fifth of all ids."""
     return F.coalesce(F.crc32(id_column.cast("string")) % 5 == 0, F.lit(False))
@@ -132,8 +139,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           rows: int = TRAINING_ROWS) -> Model:
     """Fits the model on at most ``rows`` labelled documents outside the held-out fifth.
 
-    Rows with a NULL label are left out. Only the sample's features reach the Spark
-    driver, some kilobytes a document.
+    Rows with a NULL label are left out. Spark counts the sample's features; only the
+    occurrences of those tied to the label reach its driver.
     """
     sample = (labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & ~held_out(F.col(id_col)))
               .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).distinct()
@@ -149,7 +156,20 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                  pa.array([s.tobytes() for _, s, _ in found], pa.binary()), pa.array([f.tobytes() for _, _, f in found], pa.binary())],
                 ["toxic", "sentences", "sentence", "feature"])
 
-    return fit(source.mapInArrow(run, "toxic int, sentences int, sentence binary, feature binary").toArrow())
+    kind, path = "toxic int, sentences int, sentence binary, feature binary", scratch_path(docs.sparkSession, "toxicity")
+    source.mapInArrow(run, kind).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    known = tied_features(rows)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.frombuffer(b.as_buffer(), "<u4") for b in batch.column("feature")]
+            kept = [np.isin(f, known) for f in found]
+            sentences = [np.frombuffer(b.as_buffer(), "<i4")[k].tobytes() for b, k in zip(batch.column("sentence"), kept)]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), batch.column("sentences"), pa.array(sentences, pa.binary()),
+                                              pa.array([f[k].tobytes() for f, k in zip(found, kept)], pa.binary())], batch.schema.names)
+
+    return fit(rows.mapInArrow(keep, kind).toArrow(), known)
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -65,28 +65,64 @@ def members(stream: BinaryIO) -> Iterator[bytes]:
         raise ValueError("the archive ends inside a record")
 
 
+def verify(stated: str, data: bytes) -> bool:
+    """Whether ``stated`` (``algorithm:value``, base32 or hexadecimal) is the digest of ``data``; unknown algorithms pass."""
+    name, _, value = stated.partition(":")
+    name = name.lower().replace("-", "")
+    if name not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    own = hashlib.new(name, data).digest()
+    return value.upper().rstrip("=") in (base64.b32encode(own).decode().rstrip("="), own.hex().upper())
+
+
+def header(lines: list[str]) -> dict[str, str]:
+    """Named fields with lower-case names; a line that starts with white space goes on with the one before."""
+    fields, name = {}, ""
+    for line in lines:
+        if line[:1] in (" ", "\t") and name:
+            fields[name] += " " + line.strip()
+        else:
+            name, _, value = line.partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields
+
+
 def parse(record: bytes) -> dict:
-    """Fields and payload of one record; raises ValueError when its frame or a digest is wrong."""
+    """Fields and payload of one record of any type; raises ValueError when its frame or a stated digest is wrong.
+
+    The payload of an HTTP message is what follows its header lines, otherwise the whole
+    block. That of a revisit is NULL: its size is the one its HTTP header states, if any.
+    """
     head, _, rest = record.partition(b"\r\n\r\n")
-    version, *lines = head.decode().split("\r\n")
+    version, *lines = head.decode(errors="replace").split("\r\n")
     if not version.startswith("WARC/"):
         raise ValueError(f"no WARC record: {version[:40]!r}")
-    fields = {k.lower(): v for k, v in (line.split(": ", 1) for line in lines)}
+    fields = header(lines)
+    name, kind = fields.get("warc-record-id"), fields.get("warc-type")
+    if kind is None or not fields.get("content-length", "").isdigit():
+        raise ValueError(f"record {name} lacks WARC-Type or Content-Length")
     size = int(fields["content-length"])
     block = rest[:size]
-    name = fields["warc-record-id"]
     if len(block) != size or rest[size:] != b"\r\n\r\n":
         raise ValueError(f"Content-Length does not frame record {name}")
-    if fields["warc-block-digest"] != f"sha1:{digest(block)}":
+    if not verify(fields.get("warc-block-digest", ""), block):
         raise ValueError(f"wrong block digest in record {name}")
-    http, _, payload = block.partition(b"\r\n\r\n")
-    length = next(int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-    revisit = fields["warc-type"] == "revisit"
-    if not revisit and (len(payload) != length or fields["warc-payload-digest"] != f"sha1:{digest(payload)}"):
-        raise ValueError(f"wrong payload digest in record {name}")
-    return {"id": name, "uri": fields.get("warc-target-uri"), "type": fields["warc-type"], "payload_bytes": length,
-            "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:"), "refers_to": fields.get("warc-refers-to"),
-            "payload": None if revisit else payload}
+    http, payload = {}, block
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        lines, _, payload = block.partition(b"\r\n\r\n")
+        http = header(lines.decode("latin-1").split("\r\n")[1:])
+    stated = fields.get("warc-payload-digest")
+    if kind == "revisit":
+        length, payload = http.get("content-length", ""), None
+        length = int(length) if length.isdigit() else None
+    else:
+        length = len(payload)
+        if not verify(stated or "", payload):
+            raise ValueError(f"wrong payload digest in record {name}")
+        stated = stated or f"sha1:{digest(payload)}"
+    return {"id": name, "uri": fields.get("warc-target-uri"), "type": kind, "payload_bytes": length,
+            "payload_digest": stated and stated.removeprefix("sha1:"), "refers_to": fields.get("warc-refers-to"), "payload": payload}
 
 
 def first_copies(pages: DataFrame, id_col: str, html_col: str, least_bytes: int) -> DataFrame:
@@ -139,11 +175,12 @@ def write(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str =
 
 
 def read(archives: DataFrame, folder: str) -> DataFrame:
-    """Every record of the listed archives: id, URI, type, payload size and digest, what it revisits, payload.
+    """Every record of the listed archives, whoever wrote them: id, URI, type, payload size and digest, what it revisits, payload.
 
     ``folder`` names the file system that ``path`` belongs to. The payload of a
     revisit is NULL. A truncated archive, a wrong length or a wrong digest raises an
-    error that names the record. An empty list gives no rows.
+    error that names the record; digests that a record does not state are not checked.
+    An empty list gives no rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, _ = pa.fs.FileSystem.from_uri(folder)
@@ -161,5 +198,7 @@ def read(archives: DataFrame, folder: str) -> DataFrame:
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    own_id = lambda c: F.url_decode(F.regexp_extract(c, f"^<{ID_PREFIX}(.*)>$", 1))
+    # Ids of records written elsewhere stay as they are, without the angle brackets.
+    own_id = lambda c: F.when(F.startswith(F.col(c), F.lit(f"<{ID_PREFIX}")), F.url_decode(F.regexp_extract(c, f"^<{ID_PREFIX}(.*)>$", 1))) \
+        .otherwise(F.regexp_replace(c, "^<|>$", ""))
     return archives.select("path").mapInArrow(run, PAYLOAD).withColumns({"id": own_id("id"), "refers_to": own_id("refers_to")})
