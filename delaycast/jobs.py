@@ -18,7 +18,7 @@ from delaycast.plans import forecast
 from delaycast.plans import modeling as ml
 from delaycast.plans import prepare as prep
 from delaycast.plans import reports
-from delaycast.plans import quality
+from delaycast.plans import quality, weather_gaps
 from delaycast.sources import weather as weather_source
 from delaycast.sources.airports import load_airports
 from delaycast.sources.csv import read_csv_table, write_csv_table
@@ -53,6 +53,11 @@ def incoming_flight_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.incoming_flight_mismatch(_flights(spark, data_dir, feat.FEATURE_INPUT_COLUMNS))
 
 
+def delay_chains(spark: SparkSession, data_dir: str, late_from: float = 15.0) -> DataFrame:
+    """Runs of late flights in an aircraft's day: where delays start and how far they spread."""
+    return feat.delay_chains(_flights(spark, data_dir, feat.FEATURE_INPUT_COLUMNS), late_from)
+
+
 def atl_departure_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ATL departure: incoming delay, place in the aircraft's day, destination temperature range."""
     flights = _flights(spark, data_dir, feat.FEATURE_INPUT_COLUMNS)
@@ -184,6 +189,11 @@ def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("flight_id", *feat.IMPUTED_COLUMNS)
 
 
+def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily weather of every airport, gaps filled from the nearest airport that reported that day."""
+    return weather_gaps.fill_from_nearest(load_weather(spark, _path(data_dir, "weather")), load_airports(spark, _path(data_dir, "airports")))
+
+
 def drop_leak_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct flights without the columns that leak the target or carry no signal."""
     return feat.drop_columns_exact(_flights(spark, data_dir), feat.LEAK_COLUMNS)
@@ -446,6 +456,20 @@ def prepare_training_table(spark: SparkSession, data_dir: str, seed: int = DEFAU
     return table
 
 
+def prepared_table_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The full prepared table, unsampled, with the names of each row's indicators in one list.
+
+    The wide table, with one boolean column per level, is written in date and daypart
+    order to ``table`` under ``out_dir`` (or a new scratch folder).
+    """
+    path = out_dir or scratch_path(spark, "prepared")
+    write_table(prep.full_table(_flights(spark, data_dir), _weather(spark, data_dir)), f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    wide = encode.indicators_wide(rows, prep.ENCODED, encode.levels(rows, prep.ENCODED))
+    write_table(prep.ordered_for_output(wide), f"{path}/table")
+    return prep.with_indicator_names(rows)
+
+
 def prepared_correlation_report(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Correlation of the numeric columns among the prepared table's first sixteen, two decimals."""
     return prep.correlation_report(prepare_training_table(spark, data_dir, seed))

@@ -16,7 +16,7 @@ Rules shared by every job here:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaycast.functions import clip, daypart_order, weekday_from_monday
@@ -27,6 +27,7 @@ from delaycast.operators.sequence import (
     add_group_position,
     add_sequence_columns,
     add_sum_of_earlier,
+    ascending_nulls_last,
 )
 from delaycast.operators.stats import long_values
 from delaycast.sources.weather import MEASUREMENTS
@@ -71,6 +72,29 @@ def incoming_flight_mismatch(flights: DataFrame) -> DataFrame:
         F.coalesce("_previous.Arr_Delay", F.lit(0.0)).alias("Delay_LastAircraft"))
 
 
+def delay_chains(flights: DataFrame, late_from: float = 15.0) -> DataFrame:
+    """Runs of consecutive late flights in an aircraft's day: where each starts and how much delay follows.
+
+    A flight is late from ``late_from`` minutes on; any other flight, also one with an
+    unknown delay, ends a run. Flights of an unknown aircraft are in none.
+    """
+    order = Window.partitionBy(TAIL, DAY).orderBy(*ascending_nulls_last(WITHIN_DAY_ORDER))
+    late = F.coalesce(F.col("Arr_Delay") >= late_from, F.lit(False))
+    df = with_daypart_order(flights).filter(F.col(TAIL).isNotNull()).withColumn("_late", late)
+    df = df.withColumns({
+        "_place": F.row_number().over(order),
+        # All flights of a run have the same number of flights in time before them.
+        "_run": F.count(F.when(~F.col("_late"), 1)).over(order.rowsBetween(Window.unboundedPreceding, 0)),
+        "_follows": F.coalesce(F.lag("_late").over(order), F.lit(False)),
+    }).filter("_late")
+    runs = df.groupBy(TAIL, DAY, "_run").agg(
+        F.min_by(F.struct("flight_id", "Dep_Airport", "Arr_Delay"), "_place").alias("first"),
+        F.max_by("flight_id", "_place").alias("last_flight_id"), F.count("*").alias("flights"),
+        F.sum(F.when(F.col("_follows"), F.col("Arr_Delay")).otherwise(0.0)).alias("later_delay"))
+    return runs.select(F.col("first.flight_id").alias("first_flight_id"), TAIL, DAY, "first.Dep_Airport",
+                       F.col("first.Arr_Delay").alias("first_delay"), "last_flight_id", "flights", "later_delay")
+
+
 def clip_target(df: DataFrame, col: str = "Arr_Delay") -> DataFrame:
     return df.withColumn(col, clip(col, *TARGET_RANGE))
 
@@ -167,7 +191,17 @@ def hub_day_features(flights: DataFrame, weather: DataFrame, airports: list[str]
     df = with_previous_delay(flights)
     df = join_weather_roles(df, weather, arrival, ["tmin", "tmax"])
     df = fill_with_medians(df, ["tmin", "tmax"], medians)
-    df = df.filter(F.col("Dep_Airport").isin(airports))
+    df = add_day_features(df.filter(F.col("Dep_Airport").isin(airports)), flights, airports)
+    keep = keep or AIRCRAFT_DAY_COLUMNS
+    return df.select(*keep)
+
+
+def add_day_features(df: DataFrame, flights: DataFrame, airports: list[str]) -> DataFrame:
+    """Order and earlier delays in the aircraft's day, departures of the day, calendar parts, temperature range.
+
+    ``df`` holds the departures of ``airports`` with their incoming delay and the
+    filled arrival temperatures; ``flights`` are all flights, of which departures are counted.
+    """
     df = add_group_position(df, [TAIL, DAY], WITHIN_DAY_ORDER, "Flight_Order", null_key=TAIL)
     df = add_sum_of_earlier(df, [TAIL, DAY], WITHIN_DAY_ORDER, "Delay_LastAircraft",
                             "PreviousFlights_Delay", null_key=TAIL)
@@ -175,13 +209,11 @@ def hub_day_features(flights: DataFrame, weather: DataFrame, airports: list[str]
     # Flights with a known aircraft are those with an order, so the raw departures are counted.
     departures = flights.filter(F.col("Dep_Airport").isin(airports))
     df = add_group_count(df, [DAY], TAIL, "Daily_Departure_Count", small_domain=True, source=departures)
-    df = df.withColumns({
+    return df.withColumns({
         "DayOfWeek": weekday_from_monday(DAY),
         "Month": F.month(DAY),
         "TempDiff": F.col("tmax") - F.col("tmin"),
     })
-    keep = keep or AIRCRAFT_DAY_COLUMNS
-    return df.select(*keep)
 
 
 AIRCRAFT_DAY_COLUMNS = ["flight_id", TAIL, DAY, "DepTime_order", "Delay_LastAircraft", "Flight_Order",

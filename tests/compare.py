@@ -20,6 +20,8 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) or isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
