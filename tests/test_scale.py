@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from delaycast.plans import modeling as ml
-from delaycast.sources import flights
+from delaycast.sources import csv, flights
 
 
 def _feed(spark, folder, n=400):
@@ -35,3 +35,10 @@ def test_partitions_of_learning_rows_follow_their_number(spark):
     assert ml.spread_for_fits(rows, 1000).rdd.getNumPartitions() == 1
     assert ml.spread_for_fits(rows, 1_000_001).rdd.getNumPartitions() == 5
     assert ml.spread_for_fits(rows, 1_000_000, width=800).rdd.getNumPartitions() == 100
+
+
+def test_written_csv_files_are_bounded(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(csv, "FILE_ROWS", 30)
+    csv.write_csv_table(spark.range(100).coalesce(1), f"{scratch_dir}/rows")
+    files = spark.read.option("header", True).csv(f"{scratch_dir}/rows").groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in files) == [10, 30, 30, 30]
