@@ -11,7 +11,7 @@ def _feed(spark, folder, n=400):
     made = {"flight_id": F.col("id"), "FlightDate": F.concat(F.lit("2023-01-0"), (F.col("id") % 5 + 1).cast("string")),
             "Tail_Number": F.concat(F.lit("N"), (F.col("id") % 7).cast("string")), "Dep_Airport": F.when(F.col("id") % 3 == 0, "ATL").otherwise("JFK"),
             "Arr_Airport": F.lit("ORD"), "DepTime_label": F.lit("Morning"), "Airline": F.lit("Test Air"),
-            "Arr_Delay": F.when(F.col("id") % 9 == 0, float("nan")).otherwise(F.col("id") % 50).cast("double")}
+            "Arr_Delay": F.when(F.col("id") % 9 == 0, float("nan")).when(F.col("id") % 9 == 1, -0.0).otherwise(F.col("id") % 50).cast("double")}
     rows = spark.range(n).select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in flights.FLIGHT_SCHEMA])
     rows.union(rows.filter("flight_id % 8 = 0")).write.parquet(f"{folder}/flights.parquet")
     return f"{folder}/flights.parquet"
@@ -25,6 +25,7 @@ def test_only_repeated_records_are_compared_in_full(spark, scratch_dir, monkeypa
     want = flights.typed_flights(flights.read_raw_flights(spark, path)).distinct()
     assert compared == [100]
     assert got.count() == 400 and got.exceptAll(want).isEmpty()
+    assert "-0.0" not in {str(r["Arr_Delay"]) for r in got.collect()}
     # Too many repeated keys to broadcast: the same rows the plain way.
     monkeypatch.setattr(flights, "REPEATED_MAX_KEYS", 10)
     assert flights.load_flights(spark, path).exceptAll(want).isEmpty() and compared[-1] == 450
