@@ -110,3 +110,18 @@ def test_ignored_feature_has_exactly_zero_importance(spark):
     model = ml.fit(df, ml.Candidate("gbt", {"maxIter": 5, "maxDepth": 3}), 1, ["a", "b"])
     imp = {r.Feature: r for r in ml.permutation_importance(model, df, 1, ["a", "b"]).collect()}
     assert imp["b"].Importance == 0.0 and imp["a"].Importance > 0 and imp["a"].rank == 1
+
+
+def test_only_features_with_a_split_are_scored(spark):
+    rows = [(i, float(i % 2), float(i % 7), float(10 * (i % 2))) for i in range(200)]
+    df = spark.createDataFrame(rows, "flight_id long, a double, b double, Arr_Delay double")
+    model = ml.fit(df, ml.Candidate("gbt", {"maxIter": 1, "maxDepth": 1}), 42, ["a", "b"])
+    assert ml.used_features(model.stages[-1]) == [0]
+    found = {r["Feature"]: r["Importance"] for r in ml.permutation_importance(model, df, 42, ["a", "b"]).collect()}
+    assert found["a"] > 0 and found["b"] == 0
+
+
+def test_all_features_ignored_gives_zeros(spark):
+    df = spark.createDataFrame([(i, float(i % 2), 5.0) for i in range(20)], "flight_id long, a double, Arr_Delay double")
+    model = ml.fit(df, ml.Candidate("random_forest", {"numTrees": 1}), 42, ["a"])
+    assert [tuple(r) for r in ml.permutation_importance(model, df, 42, ["a"]).collect()] == [("a", 0.0, 1)]
