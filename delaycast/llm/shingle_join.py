@@ -130,23 +130,18 @@ def _compared(pairs: DataFrame, docs: DataFrame, size: int, folder: str) -> Data
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for part in slices(batches, "text", SMALL_SLICE_BYTES):
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([s.tobytes() for s in shingle_sets(part.column("text"), size, powers)], pa.binary())], ["id", "grams"])
-
-    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Sizes are taken from the sets themselves, as one id may stand for several texts.
-            found = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                found.append((len(x), len(y), len(np.intersect1d(x, y, assume_unique=True))))
-            counts = np.array(found, np.int64).reshape(len(found), 3)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *map(pa.array, counts.T.copy())], ["a", "b", "na", "nb", "common"])
-
-    needed.select("id", "text").mapInArrow(sets, "id long, grams binary").write.parquet(f"{folder}/sets")
+            found = shingle_sets(part.column("text"), size, powers)
+            at = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(at, np.concatenate(found).view(np.int64))], ["id", "grams"])
+
+    needed.select("id", "text").mapInArrow(sets, "id long, grams array<long>").write.parquet(f"{folder}/sets")
     grams = spark.read.parquet(f"{folder}/sets")
     joined = (pairs.join(grams.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
-              .join(grams.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b").select("a", "b", "x", "y"))
-    joined.mapInArrow(common, "a long, b long, na long, nb long, common long").write.parquet(f"{folder}/compared")
+              .join(grams.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b"))
+    # Pairs of whole sets are wide, so they are compared row by row where they are joined. Sizes are
+    # taken from the sets themselves, as one id may stand for several texts.
+    sizes = [F.size(c).cast("long").alias(name) for c, name in (("x", "na"), ("y", "nb"), (F.array_intersect("x", "y"), "common"))]
+    joined.select("a", "b", *sizes).write.parquet(f"{folder}/compared")
     return spark.read.parquet(f"{folder}/compared")
 
 
