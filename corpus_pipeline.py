@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.llm import bpe, decontamination, pseudonyms, shingle_join, toxicity
+from delaycast.llm.batches import small_batches
 from delaycast.llm.queries import PSEUDONYM_KEY, vocabulary_file
 from delaycast.session import checkpoint_root, scratch_path
 
@@ -63,7 +64,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies all stages to ``documents``; each result is stored and read again by the next."""
     folder = scratch_path(spark, "corpus")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for k, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{k}")
-        docs = spark.read.parquet(f"{folder}/{k}")
+    with small_batches(spark):
+        for k, (_, stage) in enumerate(STAGES):
+            stage(spark, docs, data_dir).write.parquet(f"{folder}/{k}")
+            docs = spark.read.parquet(f"{folder}/{k}")
     return docs
