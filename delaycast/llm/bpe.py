@@ -14,7 +14,7 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -132,7 +132,9 @@ class Vocabulary:
 
     def forget(self) -> None:
         """Starts the table of encoded chunks anew, with only the special tokens in it."""
-        self.number = defaultdict(lambda: len(self.number), {i: k for k, i in enumerate(self.special.values())})
+        special = {i: k for k, i in enumerate(self.special.values())}
+        # A counter, as a function of this object would keep it, and all its tables, in memory after the task.
+        self.number = defaultdict(count(len(special)).__next__, special)
         self.ids = np.array(list(self.special.values()), "<u4")
         self.counts = np.ones(len(self.special), np.int64)
 

@@ -1,10 +1,12 @@
 """Cases beyond the given tables: foreign archives, loose HTML, more formats, edited copies. All texts are made up for the tests."""
 
+import gc
 import gzip
 import hashlib
 import json
 import os
 import random
+import weakref
 
 import numpy as np
 import pytest
@@ -137,3 +139,16 @@ def test_pipeline_on_odd_rows(spark, odd, monkeypatch):
     out = corpus_pipeline.run(spark, odd)
     assert all(columns == seen[0][0] for columns, *_ in seen) and [n for _, n, _ in seen] == sorted((n for _, n, _ in seen), reverse=True)
     assert out.count() == seen[-1][1] > 0 and out.filter("n_tokens is null").isEmpty()
+
+
+def test_vocabulary_leaves_memory_with_its_task():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        vocabulary = bpe.Vocabulary(f.read())
+    assert vocabulary.encode(["one two two", "two"])[1] == vocabulary.encode(["two"])[0]
+    gone = weakref.ref(vocabulary)
+    gc.disable()
+    try:
+        del vocabulary
+        assert gone() is None
+    finally:
+        gc.enable()
